@@ -41,5 +41,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct combination of every column; nulls equal nulls."""
-    return df.groupBy(*df.columns).agg().select(*df.columns)
+    """One row per distinct combination of every column; nulls equal nulls.
+
+    Planned as a hash aggregate on all columns with a map-side partial step,
+    so repeated rows are dropped before the shuffle.
+    """
+    return df.distinct()
