@@ -10,31 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardledger.functions.common import as_col, blank_to_null
+from cardledger.functions.common import as_col
 
 
 def digits_only(col) -> Column:
     """The text with every non-digit removed; null when no digit is left."""
-    return blank_to_null(F.regexp_replace(as_col(col), r"[^0-9]", ""))
+    return F.nullif(F.regexp_replace(as_col(col), r"[^0-9]", ""), F.lit(""))
+
+
+# Masks as capture-group rewrites; each matches only an all-digit text of its
+# length, so applying both in turn masks either kind and leaves others bare.
+_CNPJ = (r"^([0-9]{2})([0-9]{3})([0-9]{3})([0-9]{4})([0-9]{2})$", "$1.$2.$3/$4-$5")
+_CPF = (r"^([0-9]{3})([0-9]{3})([0-9]{3})([0-9]{2})$", "$1.$2.$3-$4")
 
 
 def mask_digits(digits) -> Column:
     """Mask 11 digits as ``ddd.ddd.ddd-dd`` and 14 as ``dd.ddd.ddd/dddd-dd``.
 
-    Other lengths are returned unchanged.  Check digits are not verified.
+    Other texts are returned unchanged.  Check digits are not verified.  The
+    input is referenced once, which keeps generated code small when the
+    input is itself a long expression.
     """
-    d = as_col(digits)
-    cpf = F.concat(
-        F.substring(d, 1, 3), F.lit("."), F.substring(d, 4, 3), F.lit("."),
-        F.substring(d, 7, 3), F.lit("-"), F.substring(d, 10, 2),
-    )
-    cnpj = F.concat(
-        F.substring(d, 1, 2), F.lit("."), F.substring(d, 3, 3), F.lit("."),
-        F.substring(d, 6, 3), F.lit("/"), F.substring(d, 9, 4), F.lit("-"),
-        F.substring(d, 13, 2),
-    )
-    n = F.length(d)
-    return F.when(n == 11, cpf).when(n == 14, cnpj).otherwise(d)
+    return F.regexp_replace(F.regexp_replace(as_col(digits), *_CNPJ), *_CPF)
 
 
 def mask_tax_id(col) -> Column:
@@ -42,6 +39,10 @@ def mask_tax_id(col) -> Column:
     return mask_digits(digits_only(col))
 
 
+# Target width by digit count: 1-11 digits pad to 11, 12-14 to 14.
+_PAD_WIDTH = [11] * 11 + [14] * 3
+
+
 def padded_digits(col, drop_leading_zeros: bool = False) -> Column:
     """Digits padded to a CPF (1-11 digits) or a CNPJ (12-14 digits).
 
@@ -51,13 +52,10 @@ def padded_digits(col, drop_leading_zeros: bool = False) -> Column:
     """
     d = digits_only(col)
     if drop_leading_zeros:
-        d = blank_to_null(F.regexp_replace(d, r"^0+", ""))
+        d = F.nullif(F.regexp_replace(d, r"^0+", ""), F.lit(""))
     n = F.length(d)
-    return (
-        F.when(n <= 11, F.lpad(d, 11, "0"))
-        .when(n <= 14, F.lpad(d, 14, "0"))
-        .otherwise(d)
-    )
+    width = F.coalesce(F.try_element_at(F.array(*[F.lit(w) for w in _PAD_WIDTH]), n), n)
+    return F.lpad(d, width, "0")
 
 
 def normalize_tax_id(col, drop_leading_zeros: bool = False) -> Column:
@@ -66,7 +64,8 @@ def normalize_tax_id(col, drop_leading_zeros: bool = False) -> Column:
 
 
 def tax_id_kind(col) -> Column:
-    """``CPF`` for 11 padded digits, ``CNPJ`` for 14, ``other`` otherwise."""
-    p = padded_digits(col)
-    n = F.length(p)
-    return F.when(p.isNull(), F.lit(None).cast("string")).when(n == 11, "CPF").when(n == 14, "CNPJ").otherwise("other")
+    """``CPF`` for 11 padded digits, ``CNPJ`` for 14, ``other`` otherwise;
+    null when the text holds no digit."""
+    labels = F.create_map(F.lit(11), F.lit("CPF"), F.lit(14), F.lit("CNPJ"))
+    n = F.length(padded_digits(col))
+    return F.when(n.isNotNull(), F.coalesce(F.try_element_at(labels, n), F.lit("other")))

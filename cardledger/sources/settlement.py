@@ -36,8 +36,8 @@ def decoded_file_name(col="_metadata.file_name"):
 def scan_settlement_files(spark: SparkSession, path: str, glob: str = TXT_GLOB) -> DataFrame:
     """``(source_file, line_no, line)`` for every line of every settlement file."""
     files = (
-        spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", True).text(path)
+        spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(decoded_file_name().alias("source_file"), F.col("value"))
     )
     return lines_of_files(files)
