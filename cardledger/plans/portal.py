@@ -256,7 +256,8 @@ def fill_calendar(daily: DataFrame, merchants: DataFrame, start: str, end: str)
 def build_portal_daily_volume(sales: DataFrame, merchants: DataFrame, start: str = CALENDAR[0],
                               end: str = CALENDAR[1]) -> DataFrame:
     names = merchant_names(sales, merchants)
-    filled = fill_calendar(daily_sales(sales).filter(F.col("tax_id").isNotNull()), names, start, end)
+    daily = daily_sales(sales).filter(F.col("tax_id").isNotNull() & F.col("date").isNotNull())
+    filled = fill_calendar(daily, names, start, end)
     return filled.join(names, "tax_id", "left").select("tax_id", "name", "date", "amount")
 
 
