@@ -248,7 +248,9 @@ def fill_calendar(daily: DataFrame, merchants: DataFrame, start: str, end: str)
     days = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
     grid = merchants.select("tax_id", F.explode(days).alias("date"),
                             F.lit(0).cast("decimal(18,2)").alias("amount"))
-    both = daily.select("tax_id", "date", "amount").unionByName(grid)
+    # One shuffle on the merchant serves the per-day sum and later per-merchant
+    # joins; rows are at merchant-day grain, so no merchant is a hot partition.
+    both = daily.select("tax_id", "date", "amount").unionByName(grid).repartition("tax_id")
     return both.groupBy("tax_id", "date").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
 
@@ -300,7 +302,7 @@ def sales_export_by_merchant(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "sales_exports")
     rows = export_rows(canonical_portal(_sales(spark, root)))
     opts = {"sep": ";"}
-    write_by_key(rows, out, "export_key", new_run_id(), fmt="csv", options=opts, spread=["txn_id"])
+    write_by_key(rows, out, "export_key", new_run_id(), fmt="csv", options=opts, cluster=True, spread=["txn_id"])
     written = read_by_key(spark, out, fmt="csv", schema=StructType.fromDDL(EXPORT_SCHEMA), options=opts)
     return written.groupBy("export_key").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -146,7 +146,7 @@ def settlement_detail(spark: SparkSession, root: str) -> DataFrame:
     """Every record, written as one output per source file."""
     out = new_work_dir(spark, "settlement_detail")
     detail = build_settlement_detail(lines_table(spark, root))
-    write_by_key(detail, out, "source_file", new_run_id(), spread=["line_no"])
+    write_by_key(detail, out, "source_file", new_run_id())
     from pyspark.sql.types import StructType
 
     schema = StructType.fromDDL(SETTLEMENT_DETAIL_SCHEMA + ", version string")

@@ -99,19 +99,23 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict |
 
 
 def write_by_key(df: DataFrame, path: str, key: str, run_id: str, fmt: str = "parquet",
-                 options: dict | None = None, spread: Sequence[str] = ()) -> None:
+                 options: dict | None = None, cluster: bool = False, spread: Sequence[str] = ()) -> None:
     """One output per value of ``key``, versioned by ``run_id``.
 
-    Writing a key again makes the new version current for that key only.  The
-    rows are range-partitioned on the key (and ``spread`` columns), so each
-    output is written by few tasks while a key holding many rows is still
-    split over several; a key with no rows writes nothing.
+    Writing a key again makes the new version current for that key only; a
+    key with no rows writes nothing.  Each task writes one file per key it
+    holds, so when a key's rows are already together in the input (the
+    lines of one settlement file) no shuffle is needed.  With ``cluster``
+    the rows are first range-partitioned on the key (and ``spread``
+    columns), for keys whose rows are scattered: each output then comes from
+    few tasks, while a key holding many rows is still split over several.
     """
     from pyspark.sql import functions as F
 
     staged = df.withColumn("version", F.lit(run_id))
-    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    staged = staged.repartitionByRange(int(n), F.col(key), *[F.col(c) for c in spread])
+    if cluster:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        staged = staged.repartitionByRange(n, F.col(key), *[F.col(c) for c in spread])
     _writer(staged, fmt, options).partitionBy(key, "version").mode("append").save(path)
 
 
