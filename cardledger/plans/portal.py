@@ -8,7 +8,7 @@ file name in ``source_file`` (``<tax id>_<trade name>_<dd-MM-yyyy>.csv``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -212,11 +212,12 @@ def build_volume_breakdown(sales: DataFrame, keep_null_keys: bool = False) -> Da
     if not keep_null_keys:
         rows = rows.dropna(subset=["date", "method", "brand", "instalments"])
     grouped = rows.groupBy(*keys).agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
-        F.min("name").alias("_name"),
-    )
-    name = F.min("_name").over(Window.partitionBy("tax_id"))
-    return grouped.select("tax_id", name.alias("name"), "date", "method", "brand", "instalments", "amount")
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
+    # One name per merchant from a partial aggregate, joined back: a merchant
+    # with many groups never has to sit in one window partition.
+    names = rows.groupBy("tax_id").agg(F.min("name").alias("name"))
+    out = grouped.join(names, grouped["tax_id"].eqNullSafe(names["tax_id"]), "left").drop(names["tax_id"])
+    return out.select("tax_id", "name", "date", "method", "brand", "instalments", "amount")
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
