@@ -43,3 +43,22 @@ def enrich_merchants(txns: DataFrame, registry: DataFrame) -> DataFrame:
     joined = txns.join(reg, txns["tax_id"] == reg["_reg_id"], "left")
     name = F.when(F.col("name").isNull() | (F.col("name") == ""), F.col("_reg_name")).otherwise(F.col("name"))
     return joined.withColumn("name", name).drop("_reg_id", "_reg_name")
+
+
+def backfill_names(df: DataFrame, registry: DataFrame, pick: str = "first", order=("_file", "_row"),
+                   key: str = "tax_id", name: str = "name") -> DataFrame:
+    """Fill a null or empty name from the registry without adding rows.
+
+    The registry is first reduced to one row per normalised id, taking the
+    ``first`` or the ``last`` row in stored order, so the join cannot
+    multiply rows.
+    """
+    from cardledger.operators.dedupe import first_per_key, last_per_key
+
+    keyed = registry.select(normalize_tax_id(key).alias("_reg_id"), F.col(name).alias("_reg_name"), *order) \
+        .filter(F.col("_reg_id").isNotNull())
+    chooser = first_per_key if pick == "first" else last_per_key
+    names = chooser(keyed, ["_reg_id"], list(order)).select("_reg_id", "_reg_name")
+    joined = df.join(names, df[key] == names["_reg_id"], "left")
+    filled = F.when(F.col(name).isNull() | (F.col(name) == ""), F.col("_reg_name")).otherwise(F.col(name))
+    return joined.withColumn(name, filled).drop("_reg_id", "_reg_name")
