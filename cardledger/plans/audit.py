@@ -37,7 +37,10 @@ def recent_events(log: DataFrame, as_of: dt.datetime = AS_OF, user: str | None =
     partition, so only k rows per task are shuffled.
     """
     start = as_of - dt.timedelta(days=days)
-    cond = F.col("event_time").between(F.lit(start).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz"))
+    # Bounds as text, so they do not depend on the session's time zone.
+    lo = F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    hi = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    cond = F.col("event_time").between(lo, hi)
     if user is not None:
         cond = cond & (F.col("username") == user)
     if event_name is not None:
