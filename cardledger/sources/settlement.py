@@ -3,9 +3,8 @@
 Two entry points give the same ``(source_file, line_no, line)`` shape:
 
 * :func:`scan_settlement_files` reads a landing folder of raw ``.txt`` files
-  (extension in any case).  Each file is read whole and split into numbered
-  lines, so line numbers are exact; a settlement file is one day of one
-  acquirer and fits in a task.
+  (extension in any case) split across tasks like any text, and numbers the
+  lines exactly with :func:`number_lines`, so no file has to fit in a task.
 * a stored table of lines with the same three columns.
 
 :func:`settlement_records` then keeps record types 1 and 5 and slices the
@@ -15,7 +14,7 @@ job does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.amounts import parse_cents
@@ -33,23 +32,42 @@ def decoded_file_name(col="_metadata.file_name"):
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
-def scan_settlement_files(spark: SparkSession, path: str, glob: str = TXT_GLOB) -> DataFrame:
-    """``(source_file, line_no, line)`` for every line of every settlement file."""
-    files = (
-        spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-        .text(path, wholetext=True)
-        .select(decoded_file_name().alias("source_file"), F.col("value"))
+def text_lines(reader_df: DataFrame) -> DataFrame:
+    """Rows of a text scan with the columns a line numbering needs: the
+    decoded file name, the start of the split the line was read from, and
+    the line."""
+    return reader_df.select(
+        decoded_file_name().alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
     )
-    return lines_of_files(files)
 
 
-def lines_of_files(files: DataFrame, content: str = "value") -> DataFrame:
-    """Split ``(source_file, <content>)`` rows into numbered lines."""
-    body = F.regexp_replace(F.col(content), r"(\r\n|\n|\r)$", "")
-    return files.select(
-        "source_file",
-        F.posexplode(F.split(body, r"\r\n|\n|\r")).alias("pos", "line"),
-    ).select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Exact 1-based line numbers for a text scan split across tasks.
+
+    A split is read by one task in order, so within it
+    ``monotonically_increasing_id`` is consecutive; a small table with one
+    row per split gives each split's first id and line count, and a running
+    sum over a file's splits gives its offset.  A file of any size is thus
+    numbered without passing through one task, and only the per-split table
+    (one row per split) is shuffled besides the join.
+    """
+    seq = lines.withColumn("_seq", F.monotonically_increasing_id())
+    splits = seq.groupBy("source_file", "_block").agg(F.min("_seq").alias("_first"),
+                                                      F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = seq.join(offsets, ["source_file", "_block"])
+    line_no = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    return numbered.select("source_file", line_no.alias("line_no"), "line")
+
+
+def scan_settlement_files(spark: SparkSession, path: str, glob: str = TXT_GLOB) -> DataFrame:
+    """``(source_file, line_no, line)`` for every line of every settlement file
+    (extension in any case); files are split across tasks like any text."""
+    raw = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True).text(path)
+    return number_lines(text_lines(raw))
 
 
 def slice_fields(line_col: str = "line", fields=None):

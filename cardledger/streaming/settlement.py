@@ -6,8 +6,9 @@ nothing and a file whose name was already seen is ignored even if its
 content changed.  ``trigger(availableNow=True)`` processes what has landed
 and stops, which is how a scheduled job runs it.
 
-The de-duplicating streams keep their state in the output tables, not in
-streaming state: which ids are stored is read from the table itself, so the
+Files are read as text split across tasks and their lines are numbered
+inside each micro-batch.  The de-duplicating streams keep their state in the
+output tables, not in streaming state: which ids are stored is read from the table itself, so the
 state does not grow inside the stream and no watermark is needed (an
 old-dated record is always accepted).  Each micro-batch writes its own
 output folder under ``batch_id=<n>``; a batch whose output is already
@@ -29,10 +30,10 @@ from cardledger.schemas import LEDGER_COLUMNS, SETTLEMENT_DETAIL_COLUMNS, TRANSA
 from cardledger.sinks.files import SUCCESS, _fs
 from cardledger.sources.settlement import (
     TXT_GLOB,
-    decoded_file_name,
-    lines_of_files,
+    number_lines,
     settlement_detail_records,
     settlement_transaction_records,
+    text_lines,
 )
 
 BASE_BATCH = -1
@@ -40,31 +41,45 @@ BASE_BATCH = -1
 
 def settlement_file_stream(spark: SparkSession, landing: str, glob: str = TXT_GLOB,
                            files_per_batch: int | None = None) -> DataFrame:
-    """New settlement files as ``(source_file, line_no, line)`` rows.
+    """Lines of new settlement files, with the split they were read from.
 
-    Files are read whole, so a file's lines always arrive together in one
-    micro-batch.
+    A file always arrives whole in one micro-batch; its lines are numbered
+    inside the batch with :func:`number_lines`, so a large file is still read
+    by many tasks.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", glob)
+    reader = spark.readStream.format("text").option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(landing).select(decoded_file_name().alias("source_file"), F.col("value"))
-    return lines_of_files(files)
+    return text_lines(reader.load(landing))
+
+
+DETAIL_DDL = (
+    "source_file string, line_no int, record_type string, txn_id string, tax_id string, date date, "
+    "time string, method string, brand string, gross decimal(18,2), admin_fee decimal(18,2), "
+    "net decimal(18,2), instalments int, instalment_no int, posting_date date"
+)
+
+
+def _ingest_batch(spark: SparkSession, out: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_done(spark, out, batch_id):
+            return
+        write_batch(settlement_detail_records(number_lines(batch)), out, batch_id)
+    return handle
 
 
 def run_settlement_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    """Write every record of each new file, one output folder per source
-    file; the file sink commits a batch's files before the checkpoint marks
-    it done."""
-    detail = settlement_detail_records(settlement_file_stream(spark, landing))
-    query = (detail.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .partitionBy("source_file").trigger(availableNow=True).start(out))
+    """Write every record of each new file.  A batch's output is complete on
+    disk before the checkpoint marks the batch done, and a replayed batch
+    whose output exists is skipped."""
+    query = (settlement_file_stream(spark, landing).writeStream.foreachBatch(_ingest_batch(spark, out))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_settlement_ingest(spark: SparkSession, out: str) -> DataFrame:
-    """What the ingest stream committed (the sink's log hides partial files)."""
-    return spark.read.parquet(out).select(*SETTLEMENT_DETAIL_COLUMNS)
+    """Every record the ingest stream committed."""
+    return read_batches(spark, out, DETAIL_DDL).select(*SETTLEMENT_DETAIL_COLUMNS)
 
 
 # Batch-keyed outputs.
@@ -118,7 +133,7 @@ def _unique_batch(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, out, batch_id):
             return
-        records = settlement_transaction_records(batch)
+        records = settlement_transaction_records(number_lines(batch))
         first = first_per_key(records, ["txn_id"], ["source_file", "line_no"]).select(*TRANSACTION_COLUMNS)
         stored = read_batches(spark, out, TRANSACTION_DDL).select("txn_id")
         new = first.join(stored, first["txn_id"].eqNullSafe(stored["txn_id"]), "left_anti")
@@ -160,7 +175,7 @@ def _ledger_batch(spark: SparkSession, registry: DataFrame, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, out, batch_id):
             return
-        records = settlement_transaction_records(batch).withColumn("_neg_line", -F.col("line_no"))
+        records = settlement_transaction_records(number_lines(batch)).withColumn("_neg_line", -F.col("line_no"))
         # Within a batch the latest file wins, then its first line.
         latest = last_per_key(records, ["txn_id"], ["source_file", "_neg_line"]).select(*TRANSACTION_COLUMNS)
         normalized = latest.withColumn("tax_id", normalize_tax_id("tax_id", drop_leading_zeros=True))

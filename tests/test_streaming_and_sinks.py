@@ -99,3 +99,19 @@ def test_rewriting_a_key_replaces_only_that_output(spark, tmp_dir):
     write_by_key(spark.createDataFrame([("a", 5)], "k string, v int"), path, "k", "r2")
     got = sorted((r.k, r.v) for r in read_by_key(spark, path, schema="v int, k string, version string").collect())
     assert got == [("a", 5), ("b", 2)]
+
+
+def test_line_numbers_exact_when_a_file_spans_many_splits(spark, tmp_dir):
+    lines = [record(str(i)) if i % 3 else "" for i in range(1, 200)]
+    write_file(tmp_dir, "BIG.txt", lines)
+    write_file(tmp_dir, "small.txt", [record("7")])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        scanned = scan_settlement_files(spark, tmp_dir)
+        assert scanned.rdd.getNumPartitions() > 10
+        got = {(r.source_file, r.line_no): r.line for r in scanned.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("BIG.txt", i + 1): line for i, line in enumerate(lines)}
+    want[("small.txt", 1)] = record("7")
+    assert got == want
