@@ -71,3 +71,42 @@ def test_backfill_names_first_or_last(spark):
     first = sorted(r.name for r in backfill_names(txns, reg).collect())
     last = sorted(r.name for r in backfill_names(txns, reg, pick="last").collect())
     assert first == ["FIRST", "kept"] and last == ["LAST", "kept"]
+
+
+def _write_bytes(folder: str, name: str, data: bytes) -> None:
+    with open(os.path.join(folder, name), "wb") as fh:
+        fh.write(data)
+
+
+def test_csv_folder_binds_columns_by_name(spark, tmp_dir):
+    from cardledger.sources.files import scan_csv_folder
+
+    # Made-up exports: two column orders, a quoted comma, a BOM, CRLF line
+    # ends, and a file whose header is not UTF-8 (it is left out).
+    _write_bytes(tmp_dir, "a.csv", b"\xef\xbb\xbfid,amount,name\r\n1,10,\"Ana, Lda\"\r\n2,20,Bia\r\n")
+    _write_bytes(tmp_dir, "b.csv", b"name,id\nCaio,3\n")
+    _write_bytes(tmp_dir, "c.csv", b"id,n\xe3o\n9,x\n")
+    _write_bytes(tmp_dir, "notes.txt", b"id\n7\n")
+    rows = scan_csv_folder(spark, tmp_dir).collect()
+    got = sorted((r["id"], r["amount"], r["name"], r["source_file"]) for r in rows)
+    assert got == [("1", "10", "Ana, Lda", "a"), ("2", "20", "Bia", "a"), ("3", None, "Caio", "b")]
+
+
+def test_sheet_tabs_after_banner_rows_across_many_splits(spark, tmp_dir):
+    from cardledger.sources.files import scan_sheet_export
+
+    # Made-up sheet tabs: two banner rows, blank lines, and enough rows that a
+    # small split size cuts each tab into several tasks.
+    body = "".join(f"{i},{i * 3}\n" + ("\n" if i % 97 == 0 else "") for i in range(1, 2001))
+    for tab in ("t1", "t2"):
+        _write_bytes(tmp_dir, f"{tab}.csv", f"Report {tab}\nbanner,,\nkey,value\n{body}".encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = scan_sheet_export(spark, tmp_dir, skip_rows=2)
+        rows = df.collect()
+        parts = df.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert parts > 2
+    expected = sorted((f"{tab}.csv", str(i), str(i * 3)) for tab in ("t1", "t2") for i in range(1, 2001))
+    assert sorted((r["sheet"], r["key"], r["value"]) for r in rows) == expected
