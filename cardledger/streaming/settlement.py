@@ -85,18 +85,22 @@ def read_settlement_ingest(spark: SparkSession, out: str) -> DataFrame:
 # Batch-keyed outputs.
 
 def _attempts(spark: SparkSession, out: str) -> dict[int, str]:
-    """The completed output folder of each batch (the first one completed)."""
+    """The completed output folder of each batch (the first one completed).
+
+    One glob for the completion markers lists them, however many batches
+    have run.
+    """
     fs, p = _fs(spark, out)
     if not fs.exists(p):
         return {}
     jvm = spark._jvm
     done: dict[int, str] = {}
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/batch_id=*/attempt=*")
-    for status in sorted(fs.globStatus(pattern) or [], key=lambda s: s.getPath().toString()):
-        path = status.getPath()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, SUCCESS)):
-            batch = int(path.getParent().getName()[len("batch_id="):])
-            done.setdefault(batch, path.toString())
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/batch_id=*/attempt=*/{SUCCESS}")
+    markers = sorted((m.getModificationTime(), m.getPath().getParent().toString(), m.getPath().getParent())
+                     for m in fs.globStatus(pattern) or [])
+    for _, name, path in markers:
+        batch = int(path.getParent().getName()[len("batch_id="):])
+        done.setdefault(batch, name)
     return done
 
 
@@ -110,15 +114,17 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Every completed batch's rows, with the batch id."""
+    """Every completed batch's rows, with the batch id.
+
+    One scan over the chosen attempt folders; ``batch_id`` comes from the
+    folder names, so the plan stays the same size as batches accumulate.
+    """
     attempts = _attempts(spark, out)
     if not attempts:
         return spark.createDataFrame([], schema + ", batch_id int")
-    parts = [spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(b)) for b, path in sorted(attempts.items())]
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    paths = [path for _, path in sorted(attempts.items())]
+    df = spark.read.schema(schema + ", batch_id int, attempt string").option("basePath", out).parquet(*paths)
+    return df.drop("attempt")
 
 
 # Unique transactions across runs.
