@@ -1,11 +1,13 @@
 """Keeping one row per key.
 
 Which duplicate survives is always decided by an explicit order, never by
-``dropDuplicates``.  The survivor is found with one hash aggregate over a
-struct whose leading fields are the order: ``min`` keeps the first row,
-``max`` the last.  Partial aggregation runs before the shuffle, so a key that
-holds a large share of the rows is reduced map-side instead of landing whole
-in one task.  Null keys form one group, as in dataframe libraries.
+``dropDuplicates``.  The survivor is found with one aggregate over a struct
+whose leading fields are the order: ``min`` keeps the first row, ``max`` the
+last.  The struct holds text, so Spark plans a sort-based aggregate, which
+spills instead of failing when a task's rows exceed memory.  Partial
+aggregation runs before the shuffle, so a key that holds a large share of
+the rows is reduced map-side instead of landing whole in one task.  Null
+keys form one group, as in dataframe libraries.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ form ``job(spark, root)`` over a folder of Parquet tables that holds
 ``settlement_lines`` (``source_file``, ``line_no``, ``line``).
 
 Plan shape of the canonical table: one scan, a filter on the record type,
-one projection of ``substring`` fields, and one hash aggregate on the id
+one projection of ``substring`` fields, and one aggregate on the id
 (partial aggregation before the shuffle keeps a heavily repeated id cheap).
 """
 
