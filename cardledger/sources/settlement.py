@@ -21,6 +21,7 @@ from cardledger.functions.amounts import parse_cents
 from cardledger.functions.codes import decode_brand, decode_method
 from cardledger.functions.dates import hhmmss, parse_compact
 from cardledger.functions.text import digits_int
+from cardledger.operators.joins import join_measured, materialize
 from cardledger.schemas import RECORD_TYPES, SETTLEMENT_DETAIL_COLUMNS, SETTLEMENT_LAYOUT
 
 TXT_GLOB = "*.[tT][xX][tT]"
@@ -50,15 +51,20 @@ def number_lines(lines: DataFrame) -> DataFrame:
     ``monotonically_increasing_id`` is consecutive; a small table with one
     row per split gives each split's first id and line count, and a running
     sum over a file's splits gives its offset.  A file of any size is thus
-    numbered without passing through one task, and only the per-split table
-    (one row per split) is shuffled besides the join.
+    numbered without passing through one task.
+
+    The per-split table grows with the input (one row per split), so it is
+    materialised, measured and broadcast only under a size limit: below it
+    the lines are not shuffled at all; above it the join is an ordinary one.
+    The scan's splits are the same on every read, so the ids agree between
+    the table and the lines.
     """
     seq = lines.withColumn("_seq", F.monotonically_increasing_id())
     splits = seq.groupBy("source_file", "_block").agg(F.min("_seq").alias("_first"),
                                                       F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = seq.join(offsets, ["source_file", "_block"])
+    offsets = materialize(splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    numbered = join_measured(seq, offsets, ["source_file", "_block"])
     line_no = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")
     return numbered.select("source_file", line_no.alias("line_no"), "line")
 

@@ -161,3 +161,30 @@ def test_no_python_evaluation_in_batch_plans(spark):
     lines = _lines(spark, [("F.txt", 1, record("7"))])
     plan = build_settlement_transactions(lines)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_measured_join_broadcasts_only_under_its_limit(spark):
+    from cardledger.operators.joins import join_measured, materialize, measured_bytes
+
+    big = spark.range(0, 1000).select((F.col("id") % 7).cast("int").alias("k"), F.col("id"))
+    small = materialize(spark.createDataFrame([(i, f"name-{i}") for i in range(7)] + [(9, None)],
+                                              "k int, label string"))
+    # 8 rows: 16 bytes overhead and 8 for k each, plus the label texts.
+    assert measured_bytes(small) == 8 * 24 + sum(len(f"name-{i}") for i in range(7))
+    expected = sorted((r.id, f"name-{r.id % 7}") for r in big.collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        under = join_measured(big, small, "k")
+        over = join_measured(big, small, "k", limit=10)
+        assert sorted((r.id, r.label) for r in under.collect()) == expected
+        assert sorted((r.id, r.label) for r in over.collect()) == expected
+        assert "BroadcastHashJoin" in _physical_plan(under)
+        assert "BroadcastHashJoin" not in _physical_plan(over)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
