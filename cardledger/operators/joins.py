@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -46,13 +46,14 @@ def measured_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
-def join_measured(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
+def join_measured(big: DataFrame, small: DataFrame, on: Sequence[str] | str | Column, how: str = "inner",
                   limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting ``small`` when its measured
     size is at most ``limit`` bytes.
 
-    ``small`` should already be materialised (see :func:`materialize`) so the
-    measuring job and the join read the same rows.
+    ``on`` is column names or a condition over both sides.  ``small`` should
+    already be materialised (see :func:`materialize`) so the measuring job
+    and the join read the same rows.
     """
     side = F.broadcast(small) if measured_bytes(small) <= limit else small
     return big.join(side, on, how)

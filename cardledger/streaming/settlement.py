@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.codes import rename_pix
 from cardledger.functions.tax_ids import normalize_tax_id
 from cardledger.operators.dedupe import first_per_key, last_per_key
+from cardledger.operators.joins import join_measured, materialize
 from cardledger.operators.registry import enrich_merchants, registry_by_tax_id
 from cardledger.schemas import LEDGER_COLUMNS, SETTLEMENT_DETAIL_COLUMNS, TRANSACTION_COLUMNS
 from cardledger.sinks.files import SUCCESS, _fs
@@ -140,9 +141,15 @@ def _unique_batch(spark: SparkSession, out: str):
         if batch_done(spark, out, batch_id):
             return
         records = settlement_transaction_records(number_lines(batch))
-        first = first_per_key(records, ["txn_id"], ["source_file", "line_no"]).select(*TRANSACTION_COLUMNS)
+        first = materialize(first_per_key(records, ["txn_id"], ["source_file", "line_no"])
+                            .select(*TRANSACTION_COLUMNS))
+        # The stored ids are only scanned: the batch's ids (measured, then
+        # broadcast while small) pick the ones already stored, and the batch
+        # is checked against that short list.
+        ids = first.select(F.col("txn_id").alias("_id"))
         stored = read_batches(spark, out, TRANSACTION_DDL).select("txn_id")
-        new = first.join(stored, first["txn_id"].eqNullSafe(stored["txn_id"]), "left_anti")
+        seen = join_measured(stored, ids, stored["txn_id"].eqNullSafe(ids["_id"]), "left_semi")
+        new = first.join(seen, first["txn_id"].eqNullSafe(seen["txn_id"]), "left_anti")
         write_batch(new, out, batch_id)
     return handle
 
