@@ -120,16 +120,20 @@ def build_trailing_volume(txns: DataFrame, as_of: str = TRAILING_AS_OF) -> DataF
 def build_merchant_daily_method_state(lines: DataFrame, merchants: DataFrame) -> DataFrame:
     """Amount and sale count per merchant, day, method (Pix named) and state.
 
-    The registry is reduced to one row per id before the join, so the join
-    cannot multiply sales, and only the state column crosses it.
+    A merchant has one state (the registry is reduced to one row per id), so
+    the sales are summed per merchant, day and method first, with a partial
+    step before the shuffle, and only those sums meet the registry: the join
+    sees merchant-day rows, not sales, and a merchant with a large share of
+    the sales does not make it skewed.
     """
     batch = normalized_batch(lines)
-    states = registry_by_tax_id(merchants).select(F.col("tax_id").alias("_reg_id"), "state")
-    joined = batch.join(states, batch["tax_id"] == states["_reg_id"], "left")
-    return joined.groupBy("tax_id", "date", rename_pix("method").alias("method"), "state").agg(
+    daily = batch.groupBy("tax_id", "date", rename_pix("method").alias("method")).agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
         F.count(F.lit(1)).alias("sales"),
     )
+    states = registry_by_tax_id(merchants).select(F.col("tax_id").alias("_reg_id"), "state")
+    joined = daily.join(states, daily["tax_id"] == states["_reg_id"], "left")
+    return joined.select("tax_id", "date", "method", "state", "amount", "sales")
 
 
 # Runnable jobs over a folder of tables.
