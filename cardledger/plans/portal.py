@@ -213,9 +213,11 @@ def build_volume_breakdown(sales: DataFrame, keep_null_keys: bool = False) -> Da
         rows = rows.dropna(subset=["date", "method", "brand", "instalments"])
     grouped = rows.groupBy(*keys).agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
-    # One name per merchant from a partial aggregate, joined back: a merchant
-    # with many groups never has to sit in one window partition.
-    names = rows.groupBy("tax_id").agg(F.min("name").alias("name"))
+    # One name per merchant, joined back: a merchant with many groups never
+    # has to sit in one window partition.  The distinct (merchant, name)
+    # pairs come first, from a hash aggregate with a partial step, so the
+    # text minimum only sees a few rows per merchant.
+    names = rows.select("tax_id", "name").distinct().groupBy("tax_id").agg(F.min("name").alias("name"))
     out = grouped.join(names, grouped["tax_id"].eqNullSafe(names["tax_id"]), "left").drop(names["tax_id"])
     return out.select("tax_id", "name", "date", "method", "brand", "instalments", "amount")
 
