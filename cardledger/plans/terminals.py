@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.tax_ids import digits_only
 from cardledger.functions.text import name_tokens, normalize_name
+from cardledger.operators.joins import materialize
 from cardledger.operators.reshape import explode_parallel_arrays
 from cardledger.operators.registry import registry_by_tax_id
 from cardledger.plans.settlement import build_trailing_volume, lines_table, normalized_batch
@@ -102,8 +103,10 @@ def build_terminal_revenue(stock: DataFrame, merchants: DataFrame, lines: DataFr
     totals = build_trailing_volume(normalized_batch(lines)).select("tax_id", "tpv_historico")
     names = registry_by_tax_id(merchants).select("tax_id", normalize_name("name").alias("norm_name")) \
         .filter(F.col("norm_name").isNotNull())
-    named = totals.join(names, "tax_id").select(F.col("norm_name").alias("candidate"),
-                                                F.col("tpv_historico").alias("total"))
+    # Merchant grain; it feeds both the match and the final join, so it is
+    # computed once (the settlement feed is read a single time).
+    named = materialize(totals.join(names, "tax_id").select(F.col("norm_name").alias("candidate"),
+                                                            F.col("tpv_historico").alias("total")))
     stock_named = stock.select("terminal_id", "merchant_name",
                                normalize_name("merchant_name").alias("left_name"))
     matches = match_names(stock_named.select("left_name").filter(F.col("left_name").isNotNull()).distinct(),
