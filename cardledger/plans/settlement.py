@@ -51,12 +51,15 @@ def build_settlement_detail(lines: DataFrame) -> DataFrame:
     return settlement_detail_records(lines)
 
 
-def normalized_batch(lines: DataFrame) -> DataFrame:
-    """Canonical transactions with tax ids normalised as numbers: the feed's
+def with_feed_tax_ids(txns: DataFrame) -> DataFrame:
+    """Tax ids of settlement transactions normalised as numbers: the feed's
     ids lose leading zeros before padding."""
-    return build_settlement_transactions(lines).withColumn(
-        "tax_id", normalize_tax_id("tax_id", drop_leading_zeros=True)
-    )
+    return txns.withColumn("tax_id", normalize_tax_id("tax_id", drop_leading_zeros=True))
+
+
+def normalized_batch(lines: DataFrame) -> DataFrame:
+    """Canonical transactions with normalised tax ids."""
+    return with_feed_tax_ids(build_settlement_transactions(lines))
 
 
 def build_ingest_report(lines: DataFrame) -> DataFrame:
