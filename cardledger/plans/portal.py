@@ -19,6 +19,7 @@ from cardledger.functions.formatting import plain_number
 from cardledger.functions.tax_ids import normalize_tax_id
 from cardledger.functions.text import key_part, whole_number
 from cardledger.operators.dedupe import distinct_rows, first_per_key
+from cardledger.operators.joins import materialize
 from cardledger.operators.registry import registry_by_tax_id
 from cardledger.schemas import PORTAL_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from cardledger.session import new_run_id, new_work_dir
@@ -222,17 +223,27 @@ def build_volume_breakdown(sales: DataFrame, keep_null_keys: bool = False) -> Da
     return out.select("tax_id", "name", "date", "method", "brand", "instalments", "amount")
 
 
-def daily_sales(sales: DataFrame) -> DataFrame:
-    """Approved amount per normalised merchant id and day (no calendar)."""
-    txns = canonical_portal(sales).withColumn("tax_id", normalize_tax_id("tax_id"))
-    return txns.groupBy("tax_id", "date").agg(F.sum("amount").alias("amount"))
+def daily_name_sales(sales: DataFrame) -> DataFrame:
+    """Approved amount per normalised merchant id, day and export name.
+
+    A hash aggregate with a partial step; both the merchant's daily volume
+    and its name are derived from this merchant-day table, so the sales are
+    read once.
+    """
+    txns = canonical_portal(sales).select(normalize_tax_id("tax_id").alias("tax_id"), "date", "name", "amount")
+    return txns.groupBy("tax_id", "date", "name").agg(F.sum("amount").alias("amount"))
+
+
+def daily_sales(per_name: DataFrame) -> DataFrame:
+    """Approved amount per merchant and day (no calendar), from
+    :func:`daily_name_sales`."""
+    return per_name.groupBy("tax_id", "date").agg(F.sum("amount").alias("amount"))
 
 
-def merchant_names(sales: DataFrame, merchants: DataFrame) -> DataFrame:
+def merchant_names(per_name: DataFrame, merchants: DataFrame) -> DataFrame:
     """One name per merchant: the least export name, else for a merchant with
     no export the name of its first registry row."""
-    txns = canonical_portal(sales).select(normalize_tax_id("tax_id").alias("tax_id"), "name")
-    from_sales = txns.select("tax_id", F.lit(0).alias("_p"), "name")
+    from_sales = per_name.select("tax_id", F.lit(0).alias("_p"), "name").distinct()
     roster = registry_by_tax_id(merchants).select("tax_id", F.lit(1).alias("_p"), "name")
     both = from_sales.unionByName(roster).filter(F.col("tax_id").isNotNull())
     # Sales names win over registry names; among sales names the least.
@@ -260,8 +271,11 @@ def fill_calendar(daily: DataFrame, merchants: DataFrame, start: str, end: str)
 
 def build_portal_daily_volume(sales: DataFrame, merchants: DataFrame, start: str = CALENDAR[0],
                               end: str = CALENDAR[1]) -> DataFrame:
-    names = merchant_names(sales, merchants)
-    daily = daily_sales(sales).filter(F.col("tax_id").isNotNull() & F.col("date").isNotNull())
+    # Merchant-day and merchant grain tables, each used twice, are computed
+    # once: the sales and the registry are each read a single time.
+    per_name = materialize(daily_name_sales(sales))
+    names = materialize(merchant_names(per_name, merchants))
+    daily = daily_sales(per_name.filter(F.col("tax_id").isNotNull() & F.col("date").isNotNull()))
     filled = fill_calendar(daily, names, start, end)
     return filled.join(names, "tax_id", "left").select("tax_id", "name", "date", "amount")
 
