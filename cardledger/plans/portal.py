@@ -195,8 +195,15 @@ def build_volume_breakdown(sales: DataFrame, keep_null_keys: bool = False) -> Da
     """Approved amount per merchant, day, method, brand and instalment count.
 
     Sales are flagged before grouping; the count of flagged rows is published
-    as the ``invalid_sales`` observed metric of the query.  By default rows
-    with a null key are dropped; ``keep_null_keys`` groups them under null.
+    as the ``invalid_sales`` observed metric of the job that groups them.  By
+    default rows with a null key are dropped; ``keep_null_keys`` groups them
+    under null.
+
+    The sales are summed once per group and export name (a hash aggregate
+    with a partial step) into a stored table; the group sums and the
+    merchant's name (the least export name) both come from it, so the sales
+    are read once and a merchant with many groups never has to sit in one
+    window partition.
     """
     flagged = flag_sales(sales).observe(
         "invalid_sales", F.count_if(F.size("reasons") > 0).alias("flagged"))
@@ -212,13 +219,10 @@ def build_volume_breakdown(sales: DataFrame, keep_null_keys: bool = False) -> Da
     keys = ["tax_id", "date", "method", "brand", "instalments"]
     if not keep_null_keys:
         rows = rows.dropna(subset=["date", "method", "brand", "instalments"])
-    grouped = rows.groupBy(*keys).agg(
+    per_name = materialize(rows.groupBy(*keys, "name").agg(F.sum("amount").alias("amount")))
+    grouped = per_name.groupBy(*keys).agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
-    # One name per merchant, joined back: a merchant with many groups never
-    # has to sit in one window partition.  The distinct (merchant, name)
-    # pairs come first, from a hash aggregate with a partial step, so the
-    # text minimum only sees a few rows per merchant.
-    names = rows.select("tax_id", "name").distinct().groupBy("tax_id").agg(F.min("name").alias("name"))
+    names = per_name.select("tax_id", "name").distinct().groupBy("tax_id").agg(F.min("name").alias("name"))
     out = grouped.join(names, grouped["tax_id"].eqNullSafe(names["tax_id"]), "left").drop(names["tax_id"])
     return out.select("tax_id", "name", "date", "method", "brand", "instalments", "amount")
 
