@@ -50,11 +50,15 @@ def build_terminal_reconciliation(stock: DataFrame, terminals: DataFrame) -> Dat
     """
     clean = stock.filter(~F.coalesce(F.col("note").contains("Erro"), F.lit(False))) \
         .filter(F.col("terminal_id").isNotNull() & F.col("tax_id").isNotNull())
-    s = _pairs(clean, "tax_id", "terminal_id")
-    p = _pairs(terminals, "cpf_cnpj", "equipment_id")
-    stock_only = s.join(p, ["tax_id_digits", "terminal_id"], "left_anti").select(F.lit("stock_only").alias("side"), "*")
-    portal_only = p.join(s, ["tax_id_digits", "terminal_id"], "left_anti").select(F.lit("portal_only").alias("side"), "*")
-    return stock_only.unionByName(portal_only)
+    # Both sides are distinct pairs with non-null keys, so one full join with
+    # a marker per side finds the one-sided pairs in both directions; each
+    # list is read once and the join reuses the partitioning of the distincts.
+    s = _pairs(clean, "tax_id", "terminal_id").withColumn("_in_stock", F.lit(True))
+    p = _pairs(terminals, "cpf_cnpj", "equipment_id").withColumn("_in_portal", F.lit(True))
+    both = s.join(p, ["tax_id_digits", "terminal_id"], "full")
+    one_sided = both.filter(F.col("_in_stock").isNull() | F.col("_in_portal").isNull())
+    side = F.when(F.col("_in_portal").isNull(), F.lit("stock_only")).otherwise(F.lit("portal_only"))
+    return one_sided.select(side.alias("side"), "tax_id_digits", "terminal_id")
 
 
 def _tokenized(names: DataFrame, col: str) -> DataFrame:
