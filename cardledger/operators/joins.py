@@ -47,13 +47,15 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def join_measured(big: DataFrame, small: DataFrame, on: Sequence[str] | str | Column, how: str = "inner",
-                  limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+                  limit: int | None = None) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting ``small`` when its measured
-    size is at most ``limit`` bytes.
+    size is at most ``limit`` bytes (:data:`BROADCAST_LIMIT_BYTES` unless
+    given).
 
     ``on`` is column names or a condition over both sides.  ``small`` should
     already be materialised (see :func:`materialize`) so the measuring job
     and the join read the same rows.
     """
-    side = F.broadcast(small) if measured_bytes(small) <= limit else small
+    bound = BROADCAST_LIMIT_BYTES if limit is None else limit
+    side = F.broadcast(small) if measured_bytes(small) <= bound else small
     return big.join(side, on, how)

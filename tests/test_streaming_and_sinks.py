@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
+
 from cardledger.plans.settlement import build_settlement_detail, build_settlement_transactions
 from cardledger.sinks import read_by_key, read_latest_snapshot, write_by_key, write_snapshot
 from cardledger.sources.settlement import scan_settlement_files
@@ -101,17 +103,30 @@ def test_rewriting_a_key_replaces_only_that_output(spark, tmp_dir):
     assert got == [("a", 5), ("b", 2)]
 
 
-def test_line_numbers_exact_when_a_file_spans_many_splits(spark, tmp_dir):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_line_numbers_exact_when_a_file_spans_many_splits(spark, tmp_dir, monkeypatch, broadcast):
+    from cardledger.operators import joins
+
     lines = [record(str(i)) if i % 3 else "" for i in range(1, 200)]
     write_file(tmp_dir, "BIG.txt", lines)
     write_file(tmp_dir, "small.txt", [record("7")])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    conf = {"spark.sql.files.maxPartitionBytes": "4096"}
+    if not broadcast:
+        # The per-split offsets go over the limit: an ordinary shuffled join.
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+        conf.update({"spark.sql.autoBroadcastJoinThreshold": "-1",
+                     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    for k, v in conf.items():
+        spark.conf.set(k, v)
     try:
+        assert spark.read.text(tmp_dir).rdd.getNumPartitions() > 10
         scanned = scan_settlement_files(spark, tmp_dir)
-        assert scanned.rdd.getNumPartitions() > 10
+        plan = scanned._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == broadcast
         got = {(r.source_file, r.line_no): r.line for r in scanned.collect()}
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        for k in conf:
+            spark.conf.unset(k)
     want = {("BIG.txt", i + 1): line for i, line in enumerate(lines)}
     want[("small.txt", 1)] = record("7")
     assert got == want
