@@ -19,6 +19,7 @@ from cardledger.functions.formatting import plain_number
 from cardledger.functions.tax_ids import normalize_tax_id
 from cardledger.functions.text import key_part, whole_number
 from cardledger.operators.dedupe import distinct_rows, first_per_key
+from cardledger.operators import filters
 from cardledger.operators.joins import materialize
 from cardledger.operators.registry import registry_by_tax_id
 from cardledger.schemas import PORTAL_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
@@ -26,7 +27,6 @@ from cardledger.session import new_run_id, new_work_dir
 from cardledger.sinks import append_table, read_by_key, write_by_key
 from cardledger.sources.tables import read_table
 
-APPROVED = "Aprovada"
 REPORT_CUTOFF = "2025-06-30"
 CALENDAR = ("2025-01-01", "2025-06-30")
 PERIOD_ORIGIN = "2025-01-01"
@@ -54,7 +54,7 @@ def canonical_portal(sales: DataFrame, approved_only: bool = True, classify: boo
     aplica, else the raw text is kept together with the status.
     """
     if approved_only:
-        sales = sales.filter(F.col("status") == APPROVED)
+        sales = filters.approved_only(sales)
     inst = F.col("instalments_text")
     out = sales.select(
         parse_day_first("date_time").alias("date"),
@@ -90,7 +90,7 @@ def report_rows(sales: DataFrame, cutoff: str = REPORT_CUTOFF,
         *[c for c in ("status",) if c not in key],
     )
     kept = first_per_key(ordered, list(key), ["_o1", "_o2", "_o3"])
-    kept = kept.select(*key, "status").filter(F.col("status") == APPROVED)
+    kept = filters.approved_only(kept.select(*key, "status"))
     dated = kept.select(
         "*", parse_day_first("date_time").alias("date"), parse_brazilian("amount_text").alias("amount")
     )
@@ -183,7 +183,7 @@ def invalid_reasons() -> F.Column:
 
 def flag_sales(sales: DataFrame) -> DataFrame:
     """Approved export rows with a ``reasons`` array (empty when valid)."""
-    return sales.filter(F.col("status") == APPROVED).withColumn("reasons", invalid_reasons())
+    return filters.approved_only(sales).withColumn("reasons", invalid_reasons())
 
 
 def build_flag_invalid_sales(sales: DataFrame) -> DataFrame:

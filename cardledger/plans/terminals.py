@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.tax_ids import digits_only
 from cardledger.functions.text import name_tokens, normalize_name
+from cardledger.operators.filters import exclude_matching
 from cardledger.operators.joins import materialize
 from cardledger.operators.reshape import explode_parallel_arrays
 from cardledger.operators.registry import registry_by_tax_id
@@ -48,7 +49,7 @@ def build_terminal_reconciliation(stock: DataFrame, terminals: DataFrame) -> Dat
     are kept.  Ids are compared as bare digits, so an id that lost its
     leading zeros on one side shows as a mismatch.
     """
-    clean = stock.filter(~F.coalesce(F.col("note").contains("Erro"), F.lit(False))) \
+    clean = exclude_matching(stock, "note", "Erro") \
         .filter(F.col("terminal_id").isNotNull() & F.col("tax_id").isNotNull())
     # Both sides are distinct pairs with non-null keys, so one full join with
     # a marker per side finds the one-sided pairs in both directions; each
