@@ -78,11 +78,14 @@ def match_names(left: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     lt = _tokenized(left.select(F.col("left_name")), "left_name")
     ct = _tokenized(candidates.select(F.col("candidate")), "candidate")
-    lw = lt.select("left_name", "_first", F.explode("_rest").alias("_word"))
+    # A left word repeated n times counts n times: it is joined once with
+    # its multiplicity rather than n times.
+    lw = lt.select("left_name", "_first", F.explode("_rest").alias("_word")) \
+        .groupBy("left_name", "_first", "_word").agg(F.count(F.lit(1)).alias("_times"))
     cw = ct.select("candidate", F.col("_first").alias("_cfirst"),
                    F.explode(F.array_distinct("_rest")).alias("_cword"))
     hits = lw.join(cw, (lw["_first"] == cw["_cfirst"]) & (lw["_word"] == cw["_cword"]))
-    scores = hits.groupBy("left_name", "candidate").agg(F.count(F.lit(1)).alias("score"))
+    scores = hits.groupBy("left_name", "candidate").agg(F.sum("_times").alias("score"))
     best = scores.groupBy("left_name").agg(F.min(F.struct((-F.col("score")).alias("neg"), "candidate")).alias("_b"))
     out = left.select("left_name").join(best, "left_name", "left")
     matched = F.col("_b").isNotNull()
