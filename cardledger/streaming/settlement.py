@@ -191,15 +191,25 @@ def _ledger_batch(spark: SparkSession, registry: DataFrame, out: str):
         records = settlement_transaction_records(number_lines(batch)).withColumn("_neg_line", -F.col("line_no"))
         # Within a batch the latest file wins, then its first line.
         latest = last_per_key(records, ["txn_id"], ["source_file", "_neg_line"]).select(*TRANSACTION_COLUMNS)
-        normalized = latest.withColumn("tax_id", normalize_tax_id("tax_id", drop_leading_zeros=True))
-        write_batch(enrich_merchants(normalized, registry).select(*LEDGER_COLUMNS), out, batch_id)
+        normalized = materialize(latest.withColumn("tax_id", normalize_tax_id("tax_id", drop_leading_zeros=True)))
+        # Only the registry rows of the batch's merchants take part in the
+        # enrichment join: the batch's ids (measured, broadcast while small)
+        # select them while the registry is scanned, so the registry is not
+        # shuffled on every batch.
+        ids = normalized.select(F.col("tax_id").alias("_id")).filter(F.col("_id").isNotNull()).distinct()
+        needed = join_measured(registry, ids, registry["tax_id"] == ids["_id"], "left_semi")
+        write_batch(enrich_merchants(normalized, needed).select(*LEDGER_COLUMNS), out, batch_id)
     return handle
 
 
 def run_ledger_stream(spark: SparkSession, landing: str, merchants: DataFrame, out: str,
                       checkpoint: str, files_per_batch: int | None = 1) -> None:
-    """Enrich each arriving file and store it as that batch's delta."""
-    registry = registry_by_tax_id(merchants)
+    """Enrich each arriving file and store it as that batch's delta.
+
+    The registry is reduced to one row per id once per run, not once per
+    batch.
+    """
+    registry = materialize(registry_by_tax_id(merchants))
     lines = settlement_file_stream(spark, landing, files_per_batch=files_per_batch)
     query = (lines.writeStream.foreachBatch(_ledger_batch(spark, registry, out))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
