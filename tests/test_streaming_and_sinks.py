@@ -130,3 +130,21 @@ def test_line_numbers_exact_when_a_file_spans_many_splits(spark, tmp_dir, monkey
     want = {("BIG.txt", i + 1): line for i, line in enumerate(lines)}
     want[("small.txt", 1)] = record("7")
     assert got == want
+
+
+def test_batch_outputs_read_once_each_first_completed_attempt_wins(spark, tmp_dir):
+    import time
+
+    out = f"{tmp_dir}/batches"
+    streams.write_batch(spark.createDataFrame([("base",)], "txn_id string"), out, -1)
+    streams.write_batch(spark.createDataFrame([("a",), ("b",)], "txn_id string"), out, 0)
+    time.sleep(1.1)
+    # A replay of batch 0 that also completed, later: it must not be read.
+    streams.write_batch(spark.createDataFrame([("late",)], "txn_id string"), out, 0)
+    # An interrupted attempt (files written, no completion marker) is ignored.
+    spark.createDataFrame([("c",)], "txn_id string").write \
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{out}/batch_id=2/attempt=interrupted")
+    got = sorted((r.txn_id, r.batch_id) for r in streams.read_batches(spark, out, "txn_id string").collect())
+    assert got == [("a", 0), ("b", 0), ("base", -1)]
+    assert streams.batch_done(spark, out, 0) and not streams.batch_done(spark, out, 2)
