@@ -188,3 +188,17 @@ def test_measured_join_broadcasts_only_under_its_limit(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_flagship_sums_sales_before_joining_the_registry(spark):
+    from cardledger.plans.settlement import build_merchant_daily_method_state
+
+    # Made-up registry rows for the test: one merchant with a state.
+    merchants = spark.createDataFrame([("00000000000007", "SP", "f", 0)],
+                                      "tax_id string, state string, _file string, _row long")
+    lines = _lines(spark, [("F.txt", 1, record("7")), ("F.txt", 2, record("8"))])
+    df = build_merchant_daily_method_state(lines, merchants)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # The join sits above the per-merchant/day/method aggregate, never below it.
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert df.count() >= 1
