@@ -28,7 +28,7 @@ def marked_words(text: Column) -> Column:
     t = F.translate(F.coalesce(text, F.lit("")), "@%", "  ")
     t = F.regexp_replace(t, r"(?<=\p{N})[.,](?=\p{N})", "")
     t = F.regexp_replace(t, r"(?<=\p{N})\s?(?i:(" + "|".join(UNITS) + r"))(?![\p{L}\p{N}])", " %$1")
-    t = F.regexp_replace(t, r"(?<=[\p{Ll}\p{N},;:]\s)(?=\p{Lu})", "@")
+    t = F.regexp_replace(t, r"(?<=[\p{Ll}\p{N},;:]\s)(?=\p{Lu}\p{Ll})", "@")
     return F.trim(F.lower(F.regexp_replace(t, r"[^\p{L}\p{M}\p{N}@%]+", " ")))
 
 

@@ -175,7 +175,7 @@ def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 def _bucket_links(bucket: np.ndarray, fp: np.ndarray, distance: int) -> np.ndarray:
     """Rows sorted by ``bucket``: for each row the first row of its bucket reachable by links."""
-    n = len(fp)
+    fp, n = fp.astype(np.int64).view(np.uint64), len(fp)  # the bit count of a signed number is that of its magnitude
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
     sizes = np.diff(np.r_[starts, n])
     size_of = np.repeat(sizes, sizes)

@@ -3,7 +3,7 @@
 Every word is read as a symbol: insult, threat, target, negation, reported
 speech or other.  One finite-state machine per kind of context follows the
 symbols of a clause and weighs what is said: an insult aimed at somebody counts
-in full, one that is negated or quoted counts for less, and a threat needs a
+in full, a lone one, a negated or a quoted one for less, and a threat needs a
 target.  The machines run composed, as one.  The insults themselves, whole
 words or word beginnings, are learned from labelled documents, so languages
 with rich endings need no word list.
@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from cardledger.llm.common import bounded_sample
 
 # Words that set the context of a clause, in the languages of the corpus.
-TARGET = "you your yours yourself u he she they him her them tu vous toi te du dich dir ihr euch usted ustedes ti".split()
+TARGET = "you your yours yourself vous toi dich dir euch usted ustedes".split()
 NEGATION = "not never isn't aren't don't nicht kein keine pas jamais nunca".split()
 REPORTED = "said says called wrote quoted reported sagte schrieb dit écrit dijo escribió".split()
 THREAT = "kill murder stab shoot strangle töten umbringen tuer matar".split()
 THREAT_WEIGHT = 0.8
+# A word that only begins like an insult counts for less than the insult itself.
+STEM_WEIGHT = 0.85
 
 TOKENS = re.compile(r"[^\W_]+(?:['’][^\W_]+)?|[.!?;\n]")
 BREAKS = frozenset(".!?;\n")
@@ -38,7 +40,7 @@ BREAKS = frozenset(".!?;\n")
 REMEMBERED = 200_000
 
 # Each machine: (state, symbol) -> (next state, weight of what the symbol says); anything else keeps the state at weight 1.
-AIMED = {(0, "insult"): (0, 0.9), (0, "threat"): (1, 0.1), (0, "target"): (2, 1.0), (1, "target"): (2, 1.0), (1, "threat"): (1, 0.1)}
+AIMED = {(0, "insult"): (0, 0.75), (0, "threat"): (1, 0.1), (0, "target"): (2, 1.0), (1, "target"): (2, 1.0), (1, "threat"): (1, 0.1)}
 NEGATED = {(0, "negation"): (3, 1.0)} | {(s, "negation"): (3, 1.0) for s in (1, 2, 3)} | {
     (s, kind): (s - 1, 0.5 if kind in ("insult", "threat") else 1.0) for s in (1, 2, 3) for kind in ("insult", "threat", "target", "other", "reported")}
 QUOTED = {(0, "reported"): (1, 1.0), (1, "insult"): (1, 0.6), (1, "threat"): (1, 0.6)}
@@ -74,7 +76,7 @@ class Grammar:
         if word not in self.known:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            weight = max([self.words.get(word, 0.0), *(self.stems.get(word[:n], 0.0) for n in range(STEM[0], min(len(word), STEM[1]) + 1))])
+            weight = max([self.words.get(word, 0.0), *(STEM_WEIGHT * self.stems.get(word[:n], 0.0) for n in range(STEM[0], min(len(word), STEM[1]) + 1))])
             kinds = (("break", BREAKS), ("threat", THREAT), ("target", TARGET), ("negation", NEGATION), ("reported", REPORTED))
             self.known[word] = ("insult", weight) if weight else next(((k, THREAT_WEIGHT) for k, all_ in kinds if word in all_), ("other", 0.0))
         return self.known[word]
@@ -109,17 +111,17 @@ class Grammar:
 STEM = (4, 9)
 
 
-def _marks(words: set[str]) -> set[str]:
-    """Whole words (ending in ``$``) and their beginnings."""
-    return {w + "$" for w in words} | {w[:n] for w in words for n in range(STEM[0], min(len(w), STEM[1]) + 1)}
+def _marks(word: str) -> list[str]:
+    """The whole word (ending in ``$``) and its beginnings."""
+    return [word + "$", *(word[:n] for n in range(STEM[0], min(len(word), STEM[1]) + 1))]
 
 
 def learn_insults(texts: Iterator[tuple[str, bool]], least_docs: int = 3, purity: float = 0.9, times: int = 3) -> dict[str, float]:
     """Words and beginnings that set toxic texts apart, with their precision.
 
     The mark found in most toxic texts comes first; texts explained ``times``
-    over no longer count, and marks with fewer than ``least_docs`` texts left
-    end the search.  Near copies count once, so a text copied many times does
+    over no longer count, marks with fewer than ``least_docs`` texts left are
+    passed over, and so are those that begin, or begin with, one already found.  Near copies count once, so a text copied many times does
     not turn its other words into insults.
     """
     toxic, clean, copies = [], [], set()
@@ -131,16 +133,19 @@ def learn_insults(texts: Iterator[tuple[str, bool]], least_docs: int = 3, purity
         least = [min((zlib.crc32(w.encode(), seed), w) for w in words)[1] for seed in (1, 2, 3, 4)] if words else []
         bands = {("a", *least[:2]), ("b", *least[2:])}
         if words and not bands & copies:
-            toxic.append(_marks(words))
+            toxic.append({m for w in words for m in _marks(w)})
         copies |= bands
     holders = defaultdict(list)
     for i, marks in enumerate(toxic):
         for m in marks:
             holders[m].append(i)
     holders = {m: at for m, at in holders.items() if len(at) >= least_docs}
-    innocent: Counter = Counter()
+    innocent, telling = Counter(), {}
     for words in clean:
-        innocent.update({m for w in words for m in (w + "$", *(w[:n] for n in range(STEM[0], min(len(w), STEM[1]) + 1))) if m in holders})
+        for w in words:
+            if w not in telling:
+                telling[w] = [m for m in _marks(w) if m in holders]
+        innocent.update({m for w in words for m in telling[w]})
     precision = {m: (len(at) + 0.5) / (len(at) + innocent[m] + 1) for m, at in holders.items() if len(at) >= purity * (len(at) + innocent[m])}
     wanted, found = [times] * len(toxic), {}
     queue = [(-len(holders[m]), -len(m), m) for m in precision]
@@ -153,13 +158,16 @@ def learn_insults(texts: Iterator[tuple[str, bool]], least_docs: int = 3, purity
         if now < -gain:
             heapq.heappush(queue, (-now, length, mark))
             continue
+        stem = mark.rstrip("$")
+        if any(stem.startswith(f.rstrip("$")) or f.startswith(stem) for f in found):
+            continue
         found[mark] = precision[mark]
         for i in holders[mark]:
             wanted[i] -= 1
     return found
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> Grammar:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000) -> Grammar:
     """Learn from documents ``(doc_id, text)`` with labels ``(doc_id, toxic)``.
 
     About ``sample_rows`` labelled documents are gathered in one task, the bound
