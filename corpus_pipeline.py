@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their shard and place in it, the shards near equal in bytes."""
-    sized = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
+    """Documents with their shard and place in it, the shards near equal in bytes; columns of those names are replaced."""
+    own = [c for c in docs.columns if c not in ("shard", "slot")]
+    sized = docs.select(F.struct(*own).alias("doc"), "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
     return shards.balanced_shards(sized, jobs.SHARDS, "size").select("doc.*", "shard", "slot")
 
 
