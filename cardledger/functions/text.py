@@ -3,6 +3,8 @@ whole-number parsing."""
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,16 +14,8 @@ from cardledger.functions.common import as_col
 ACCENTED = "ÁÀÂÃÄÅáàâãäåÉÈÊËéèêëÍÌÎÏíìîïÓÒÔÕÖóòôõöÚÙÛÜúùûüÇçÑñÝýÿ"
 FOLDED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
 
-# HTML entities decoded in page text; ``&amp;`` is decoded last.
-HTML_ENTITIES = (
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-)
+# The named HTML entities as ``name:code point``; a no-break space becomes a blank.
+ENTITIES = ",".join(f"{name}:{code}" for name, code in sorted({**name2codepoint, "apos": 39, "nbsp": 32}.items()))
 
 
 def fold_accents(col) -> Column:
@@ -48,16 +42,27 @@ def key_part(col) -> Column:
 
 
 def unescape_html(col) -> Column:
+    """Named and numeric entities decoded once, so ``&amp;lt;`` gives ``&lt;``;
+    unknown ones stay as they are."""
     c = as_col(col)
-    for entity, char in HTML_ENTITIES:
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return c
+
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z0-9]+);", 1)
+        code = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10)).when(
+            name.startswith("#"), F.substring(name, 2, 7)).otherwise(F.try_element_at(F.str_to_map(F.lit(ENTITIES)), name))
+        code = code.cast("int")
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        known = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        return F.when(known, F.concat(char, F.substring(part, F.length(name) + 3, F.length(part)))).otherwise(part)
+
+    parts = F.transform(F.split(c, "(?=&)"), decoded)
+    return F.when(c.contains("&"), F.array_join(parts, "")).otherwise(c)
 
 
 def whole_number(col) -> Column:
     """A numeric text truncated to an integer (``2.0`` gives 2); else null."""
     c = F.trim(as_col(col))
-    return F.when(c.rlike(r"^-?[0-9]+(\.[0-9]*)?$"), c.try_cast("decimal(20,4)").cast("int"))
+    return F.when(c.rlike(r"^-?[0-9]+(\.[0-9]*)?$"), c.try_cast("decimal(20,4)").try_cast("int"))
 
 
 def digits_int(col) -> Column:

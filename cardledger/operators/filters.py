@@ -51,8 +51,15 @@ def conform(df: DataFrame, mapping: Mapping[str, str | int | None], types: Mappi
 
 
 def coerce_types(df: DataFrame, schema: Mapping[str, str], defaults: Mapping[str, object] | None = None) -> DataFrame:
-    """Cast leniently (bad values become null), then fill defaults."""
-    out = df.select(*[F.col(c).try_cast(schema[c]).alias(c) if c in schema else F.col(c) for c in df.columns])
+    """Cast leniently (bad values become null), then fill defaults.
+
+    Text like ``2.0`` is a whole number too.
+    """
+    def typed(c: str):
+        whole = schema[c] in ("int", "integer", "bigint", "long") and dict(df.dtypes)[c] == "string"
+        return (F.col(c).try_cast("decimal(38,6)") if whole else F.col(c)).try_cast(schema[c]).alias(c)
+
+    out = df.select(*[typed(c) if c in schema else F.col(c) for c in df.columns])
     defaults = defaults or {}
     return out.select(*[F.coalesce(F.col(c), F.lit(defaults[c]).cast(schema.get(c, "string"))).alias(c)
                         if c in defaults else F.col(c) for c in out.columns])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cardledger.sources.tables import read_table
 
 NOT_AVAILABLE = "N/A"
-PAYLOAD_SCHEMA = "sourceIPAddress string, userAgent string"
 AS_OF = dt.datetime(2025, 7, 1)
 LOOKBACK_DAYS = 7
 TOP_K = 20
@@ -18,13 +17,20 @@ TOP_K = 20
 
 def with_event_fields(log: DataFrame, payload: str = "payload") -> DataFrame:
     """Source address and user agent from the JSON payload; ``N/A`` when the
-    payload is null, not valid JSON (a truncated one included) or lacks the
-    field."""
-    parsed = F.from_json(F.col(payload), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    payload is null, not valid JSON (one cut off or followed by other text
+    included), lacks the field or holds something other than text there."""
+    # Read as the only element of an array, a payload followed by other text is not valid.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+
+    def text_field(name: str):
+        value = F.try_variant_get("_p", f"$[0].{name}", "variant")
+        alone = F.try_variant_get("_p", "$[1]", "variant").isNull()
+        is_text = alone & (F.schema_of_variant(value) == "STRING")
+        return F.coalesce(F.when(is_text, F.try_variant_get("_p", f"$[0].{name}", "string")), F.lit(NOT_AVAILABLE))
+
     return log.withColumn("_p", parsed).select(
         *[c for c in log.columns if c != payload],
-        F.coalesce(F.col("_p.sourceIPAddress"), F.lit(NOT_AVAILABLE)).alias("source_ip"),
-        F.coalesce(F.col("_p.userAgent"), F.lit(NOT_AVAILABLE)).alias("user_agent"),
+        text_field("sourceIPAddress").alias("source_ip"), text_field("userAgent").alias("user_agent"),
     )
 
 

@@ -164,7 +164,7 @@ def build_split_periods(sales: DataFrame, days: int = PERIOD_DAYS, overlap: bool
 
 def build_merchants_without_sales(merchants: DataFrame, sales: DataFrame) -> DataFrame:
     roster = registry_by_tax_id(merchants).select("tax_id", "name")
-    seen = sales.select(normalize_tax_id(file_tax_id()).alias("tax_id")).filter(F.col("tax_id").isNotNull())
+    seen = sales.select(normalize_tax_id(file_tax_id()).alias("tax_id")).filter(F.col("tax_id").isNotNull()).distinct()
     return roster.join(seen, "tax_id", "left_anti")
 
 

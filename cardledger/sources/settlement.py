@@ -23,6 +23,8 @@ from cardledger.functions.dates import hhmmss, parse_compact
 from cardledger.functions.text import digits_int
 from cardledger.operators.joins import join_measured, materialize
 from cardledger.schemas import RECORD_TYPES, SETTLEMENT_DETAIL_COLUMNS, SETTLEMENT_LAYOUT
+from cardledger.session import new_work_dir
+from cardledger.sinks.files import persist_table
 
 TXT_GLOB = "*.[tT][xX][tT]"
 
@@ -44,7 +46,7 @@ def text_lines(reader_df: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, store: bool = True) -> DataFrame:
     """Exact 1-based line numbers for a text scan split across tasks.
 
     A split is read by one task in order, so within it
@@ -56,16 +58,23 @@ def number_lines(lines: DataFrame) -> DataFrame:
     The per-split table grows with the input (one row per split), so it is
     materialised, measured and broadcast only under a size limit: below it
     the lines are not shuffled at all; above it the join is an ordinary one.
-    The scan's splits are the same on every read, so the ids agree between
-    the table and the lines.
+
+    A batch scan may be split differently each time it runs, because the
+    splits of a small input depend on the executors present.  The lines are
+    therefore written once with their ids, and both sides of the join read
+    that copy.  A stream's batch keeps its splits and needs no copy
+    (``store=False``).  A line that finds no offset fails the job.
     """
     seq = lines.withColumn("_seq", F.monotonically_increasing_id())
+    if store:
+        seq = persist_table(seq, new_work_dir(lines.sparkSession, "numbered_lines"))
     splits = seq.groupBy("source_file", "_block").agg(F.min("_seq").alias("_first"),
                                                       F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = materialize(splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
-    numbered = join_measured(seq, offsets, ["source_file", "_block"])
-    line_no = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    numbered = join_measured(seq, offsets, ["source_file", "_block"], "left")
+    offset = F.coalesce("_offset", F.raise_error(F.lit("a line has no offset: the scan was split anew")).cast("bigint"))
+    line_no = (offset + F.col("_seq") - F.col("_first") + 1).cast("int")
     return numbered.select("source_file", line_no.alias("line_no"), "line")
 
 

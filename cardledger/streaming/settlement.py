@@ -38,6 +38,9 @@ from cardledger.sources.settlement import (
 )
 
 BASE_BATCH = -1
+# By default the file source ignores files a week older than the newest one,
+# and forgets their names; settlement files may land late under an old date.
+NO_AGE_LIMIT = "36500d"
 
 
 def settlement_file_stream(spark: SparkSession, landing: str, glob: str = TXT_GLOB,
@@ -48,7 +51,7 @@ def settlement_file_stream(spark: SparkSession, landing: str, glob: str = TXT_GL
     inside the batch with :func:`number_lines`, so a large file is still read
     by many tasks.
     """
-    reader = spark.readStream.format("text").option("pathGlobFilter", glob)
+    reader = spark.readStream.format("text").option("pathGlobFilter", glob).option("maxFileAge", NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return text_lines(reader.load(landing))
@@ -65,7 +68,7 @@ def _ingest_batch(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, out, batch_id):
             return
-        write_batch(settlement_detail_records(number_lines(batch)), out, batch_id)
+        write_batch(settlement_detail_records(number_lines(batch, store=False)), out, batch_id)
     return handle
 
 
@@ -140,7 +143,7 @@ def _unique_batch(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, out, batch_id):
             return
-        records = settlement_transaction_records(number_lines(batch))
+        records = settlement_transaction_records(number_lines(batch, store=False))
         first = materialize(first_per_key(records, ["txn_id"], ["source_file", "line_no"])
                             .select(*TRANSACTION_COLUMNS))
         # The stored ids are only scanned: the batch's ids (measured, then
@@ -188,7 +191,7 @@ def _ledger_batch(spark: SparkSession, registry: DataFrame, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, out, batch_id):
             return
-        records = settlement_transaction_records(number_lines(batch)).withColumn("_neg_line", -F.col("line_no"))
+        records = settlement_transaction_records(number_lines(batch, store=False)).withColumn("_neg_line", -F.col("line_no"))
         # Within a batch the latest file wins, then its first line.
         latest = last_per_key(records, ["txn_id"], ["source_file", "_neg_line"]).select(*TRANSACTION_COLUMNS)
         normalized = materialize(latest.withColumn("tax_id", normalize_tax_id("tax_id", drop_leading_zeros=True)))
