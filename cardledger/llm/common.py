@@ -35,7 +35,8 @@ def bounded_sample(rows: DataFrame, key: str, size: int, per: str | None = None)
     counts = rows.groupBy(per).agg(F.count(F.lit(1)).alias("_rows"))
     share = size / max(1, counts.count())
     kept = counts.select(F.col(per), (F.lit(share) / F.col("_rows")).alias("_share"))
-    return rows.join(kept, per).filter(place < F.col("_share")).drop("_share")
+    chosen = join_measured(rows, stored(kept, "sample"), per, "inner", BROADCAST_BYTES)
+    return chosen.filter(place < F.col("_share")).drop("_share")
 
 
 def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
