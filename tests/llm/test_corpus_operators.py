@@ -128,6 +128,18 @@ def test_reparameterised_questions_are_found(spark):
     assert decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench.limit(0)).count() == 0
 
 
+def test_shared_runs_are_found_wherever_they_begin(spark):
+    rng = random.Random(11)
+    long, short = invented(rng, 18), invented(rng, 8)
+    docs = [(10 * k + i, f"{invented(rng, 3 + i)} {text} {invented(rng, 5)}") for k, text in enumerate((" ".join(long.split()[4:14]), short)) for i in range(6)]
+    bench = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
+    got = rows(decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench), "doc_id", "item_id")
+    assert sorted(got) == [(i, 1) for i in range(6)] + [(10 + i, 2) for i in range(6)]
+    # Without the short item, documents are read at every third word only.
+    got = rows(decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench.filter("item_id = 1")), "doc_id", "item_id")
+    assert sorted(got) == [(i, 1) for i in range(6)]
+
+
 # URL rules
 
 def test_url_rules_and_mined_tokens(spark):
