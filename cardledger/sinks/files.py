@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
+# Start of the marker file that a completed run of per-key outputs leaves; its run id follows.
+WRITTEN = "_written-"
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "nullValue": "", "emptyValue": ""}
 
@@ -117,13 +119,17 @@ def write_by_key(df: DataFrame, path: str, key: str, run_id: str, fmt: str = "pa
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         staged = staged.repartitionByRange(n, F.col(key), *[F.col(c) for c in spread])
     _writer(staged, fmt, options).partitionBy(key, "version").mode("append").save(path)
+    fs, marker = _fs(df.sparkSession, f"{path.rstrip('/')}/{WRITTEN}{run_id}")
+    fs.create(marker).close()
 
 
 def current_key_paths(spark: SparkSession, path: str) -> list[str]:
-    """The folder of the latest version of each key under ``path``."""
+    """The folder of the latest version of each key under ``path`` whose run completed."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{WRITTEN}*")
+    written = {status.getPath().getName()[len(WRITTEN):] for status in fs.globStatus(markers) or []}
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/version=*")
     latest: dict[str, tuple[str, str]] = {}
     for status in fs.globStatus(pattern) or []:
@@ -132,7 +138,7 @@ def current_key_paths(spark: SparkSession, path: str) -> list[str]:
         version_dir = status.getPath()
         parent = version_dir.getParent().toString()
         version = version_dir.getName()[len("version="):]
-        if parent not in latest or version > latest[parent][0]:
+        if version in written and (parent not in latest or version > latest[parent][0]):
             latest[parent] = (version, version_dir.toString())
     return sorted(v for _, v in latest.values())
 

@@ -103,6 +103,14 @@ def test_rewriting_a_key_replaces_only_that_output(spark, tmp_dir):
     assert got == [("a", 5), ("b", 2)]
 
 
+def test_an_unfinished_write_leaves_the_earlier_version_of_a_key_current(spark, tmp_dir):
+    path = f"{tmp_dir}/k"
+    write_by_key(spark.createDataFrame([("a", 1)], "k string, v int"), path, "k", "r1")
+    # As left by a run that stopped while its files were being moved into place.
+    spark.createDataFrame([(7,)], "v int").write.parquet(f"{path}/k=a/version=r2")
+    assert [r.v for r in read_by_key(spark, path, schema="v int, k string, version string").collect()] == [1]
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_line_numbers_exact_when_a_file_spans_many_splits(spark, tmp_dir, monkeypatch, broadcast):
     from cardledger.operators import joins
