@@ -36,13 +36,16 @@ def lines_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "settlement_lines").select("source_file", "line_no", "line")
 
 
-def build_settlement_transactions(lines: DataFrame) -> DataFrame:
+def build_settlement_transactions(lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """One row per transaction id, the first record by file then line.
 
     Instalment records and re-sent files repeat an id; blank and all-zero ids
-    are null and together form one id.  Amounts are gross, names null.
+    are null and together form one id.  Amounts are gross, names null.  With
+    ``ids``, only transactions whose ``txn_id`` is in that table are built.
     """
     records = settlement_transaction_records(lines)
+    if ids is not None:
+        records = records.join(ids.select("txn_id"), "txn_id", "left_semi")
     return first_per_key(records, ["txn_id"], ["source_file", "line_no"]).select(*TRANSACTION_COLUMNS)
 
 
