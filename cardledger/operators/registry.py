@@ -47,7 +47,8 @@ def enrich_merchants(txns: DataFrame, registry: DataFrame) -> DataFrame:
 
 def backfill_names(df: DataFrame, registry: DataFrame, pick: str = "first", order=("_file", "_row"),
                    key: str = "tax_id", name: str = "name") -> DataFrame:
-    """Fill a null or empty name from the registry without adding rows.
+    """Fill a null or empty name from the registry without adding rows; a name
+    the registry lacks too stays as it is.
 
     The registry is first reduced to one row per normalised id, taking the
     ``first`` or the ``last`` row in stored order, so the join cannot
@@ -60,5 +61,5 @@ def backfill_names(df: DataFrame, registry: DataFrame, pick: str = "first", orde
     chooser = first_per_key if pick == "first" else last_per_key
     names = chooser(keyed, ["_reg_id"], list(order)).select("_reg_id", "_reg_name")
     joined = df.join(names, df[key] == names["_reg_id"], "left")
-    filled = F.when(F.col(name).isNull() | (F.col(name) == ""), F.col("_reg_name")).otherwise(F.col(name))
+    filled = F.coalesce(F.nullif(F.col(name), F.lit("")), F.col("_reg_name"), F.col(name))
     return joined.withColumn(name, filled).drop("_reg_id", "_reg_name")

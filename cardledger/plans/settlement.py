@@ -46,6 +46,11 @@ def build_settlement_transactions(lines: DataFrame, ids: DataFrame | None = None
     records = settlement_transaction_records(lines)
     if ids is not None:
         records = records.join(ids.select("txn_id"), "txn_id", "left_semi")
+    return first_transactions(records)
+
+
+def first_transactions(records: DataFrame) -> DataFrame:
+    """The first of the parsed records per transaction id, by file then line."""
     return first_per_key(records, ["txn_id"], ["source_file", "line_no"]).select(*TRANSACTION_COLUMNS)
 
 
