@@ -24,6 +24,8 @@ from cardledger.sources.tables import read_table
 
 NO_MATCH = "N/A:"
 TICKET_DIVISOR = "1.1"
+# Names with one first word that may share another word before it counts as common.
+COMMON_WORD = 100
 
 
 def build_terminal_rows(batches: DataFrame) -> DataFrame:
@@ -68,6 +70,30 @@ def _tokenized(names: DataFrame, col: str) -> DataFrame:
                         F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))).alias("_rest"))
 
 
+def name_pairs(left: DataFrame, candidates: DataFrame, common: int = COMMON_WORD) -> DataFrame:
+    """Pairs ``(left_name, candidate, score)`` that hold the best candidate of
+    every left name; a pair may repeat.
+
+    A word is common when more than ``common`` candidates with one first word
+    share it ("ltda").  Joining on such words would pair most names.  Of the
+    candidates with the same first word and the same common words only the
+    least is paired through them: it scores at least as well as any other that
+    shares no further word with the left name, and wins the tie.
+    """
+    lw = _tokenized(left.select("left_name"), "left_name").select("*", F.explode(F.array_distinct("_rest")).alias("_word"))
+    ct = _tokenized(candidates.select("candidate"), "candidate").withColumnRenamed("_rest", "_has")
+    cw = ct.select("*", F.explode(F.array_distinct("_has")).alias("_word"))
+    frequent = cw.groupBy("_first", "_word").agg(F.count(F.lit(1)).alias("_names")).filter(F.col("_names") > common)
+    marked = cw.join(frequent, ["_first", "_word"], "left")
+    rare = marked.filter(F.col("_names").isNull())
+    by_words = marked.filter(F.col("_names").isNotNull()).groupBy("_first", "candidate", "_has").agg(F.array_sort(F.collect_set("_word")).alias("_shared"))
+    least = by_words.groupBy("_first", "_shared").agg(F.min(F.struct("candidate", "_has")).alias("_c"))
+    through_common = least.select("_first", F.explode("_shared").alias("_word"), "_c.candidate", "_c._has")
+    pool = rare.select("_first", "_word", "candidate", "_has").unionByName(through_common)
+    score = F.size(F.filter("_rest", lambda word: F.array_contains(F.col("_has"), word)))
+    return lw.join(pool, ["_first", "_word"]).select("left_name", "candidate", score.alias("score"))
+
+
 def match_names(left: DataFrame, candidates: DataFrame) -> DataFrame:
     """Best candidate per left name (both already normalised and distinct).
 
@@ -76,17 +102,7 @@ def match_names(left: DataFrame, candidates: DataFrame) -> DataFrame:
     candidate's other words.  The top score wins, ties going to the least
     candidate; a top score of 0, or no candidate, gives ``N/A:<name>``.
     """
-    lt = _tokenized(left.select(F.col("left_name")), "left_name")
-    ct = _tokenized(candidates.select(F.col("candidate")), "candidate")
-    # A left word repeated n times counts n times: it is joined once with
-    # its multiplicity rather than n times.
-    lw = lt.select("left_name", "_first", F.explode("_rest").alias("_word")) \
-        .groupBy("left_name", "_first", "_word").agg(F.count(F.lit(1)).alias("_times"))
-    cw = ct.select("candidate", F.col("_first").alias("_cfirst"),
-                   F.explode(F.array_distinct("_rest")).alias("_cword"))
-    hits = lw.join(cw, (lw["_first"] == cw["_cfirst"]) & (lw["_word"] == cw["_cword"]))
-    scores = hits.groupBy("left_name", "candidate").agg(F.sum("_times").alias("score"))
-    best = scores.groupBy("left_name").agg(F.min(F.struct((-F.col("score")).alias("neg"), "candidate")).alias("_b"))
+    best = name_pairs(left, candidates).groupBy("left_name").agg(F.min(F.struct((-F.col("score")).alias("neg"), "candidate")).alias("_b"))
     out = left.select("left_name").join(best, "left_name", "left")
     matched = F.col("_b").isNotNull()
     return out.select(
