@@ -53,7 +53,8 @@ def test_filters_and_shaping(spark):
     assert shaped.columns == ["count", "first", "missing"]
     typed = coerce_types(shaped, {"count": "int"}, {"count": 0})
     assert sorted(r["count"] for r in typed.collect()) == [0, 0, 1]
-    assert [r.value for r in top_values(df, "note", 1).collect()] == [None] or top_values(df, "note", 1).count() == 1
+    repeated = df.unionByName(df.filter("note = 'erro'"))
+    assert [(r["value"], r["rows"]) for r in top_values(repeated, "note", 1).collect()] == [("erro", 2)]
     assert sort_report(df, ["note"]).collect()[-1].note is None
 
 
