@@ -38,26 +38,24 @@ def template_words(words: Column) -> Column:
     return F.split(F.regexp_replace(t, r"(?<![^ ])\p{N}[^ ]*", "#"), " ")
 
 
-def _windows(words: Column, width: Column | int, step: int = 1) -> Column:
-    """Hashes of all runs of ``width`` words, ``step`` apart."""
+def _windows(words: Column, width: Column | int) -> Column:
+    """Hashes of all runs of ``width`` words."""
     width = F.lit(width) if isinstance(width, int) else width
     last = F.size(words) - width
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, width)))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 item_col: str = "item_id", item_text: str = "text", window: int = 8, step: int = 3,
-                 min_words: int = 5, coverage: float = 0.5) -> DataFrame:
+                 item_col: str = "item_id", item_text: str = "text", window: int = 8, min_words: int = 5,
+                 coverage: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, covered, verbatim)``: benchmark items that a document holds.
 
     ``covered`` is the share of the item's template found in the document and
     ``verbatim`` the share found word for word; a row needs ``coverage`` of the
     first with consistent placeholders, or of the second.  Any shared run of
-    ``window + step - 1`` words is found: the benchmark gives its windows at
-    every word, the much larger documents only at every ``step``-th.  Items
-    shorter than such a run are looked up at every word of the documents, those
-    shorter than a window as a whole; items under ``min_words`` words, or without a window that
+    ``window`` words is found, wherever it begins; items shorter than that are
+    looked up as a whole.  Items under ``min_words`` words, or without a window that
     is at least half plain words, cannot be told from chance and take no part.
     Equal items are reported once, under the least id.  Null or empty texts
     match nothing; documents with a null id are left out.
@@ -66,20 +64,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         "item").agg(F.min("item_id").alias("item_id")).withColumn("shape", template_words(F.col("item"))).filter(
         F.size("shape") >= min_words)
     items = stored(items.select("item_id", "item", "shape", F.least(F.size("shape"), F.lit(window)).alias("width")), "decontaminate")
-    stride = F.when(F.size("shape") >= window + step - 1, step).otherwise(1)
-    anchors = items.select("item_id", "shape", "width", stride.alias("stride"), F.posexplode(_windows(F.col("shape"), F.col("width"))).alias("at", "hash"))
+    anchors = items.select("item_id", "shape", "width", F.posexplode(_windows(F.col("shape"), F.col("width"))).alias("at", "hash"))
     plain = F.size(F.filter(F.slice("shape", F.col("at") + 1, F.col("width")), lambda w: ~w.isin("@", "%", "#")))
-    anchors = stored(anchors.filter(plain * 2 >= F.col("width")).select("hash", "item_id", "at", "width", "stride"), "decontaminate")
-    scans = anchors.groupBy("width").agg(F.min("stride").alias("stride")).orderBy("width").collect()  # at most ``window`` rows
+    anchors = stored(anchors.filter(plain * 2 >= F.col("width")).select("hash", "item_id", "at", "width"), "decontaminate")
+    widths = [r["width"] for r in anchors.select("width").distinct().orderBy("width").collect()]  # at most ``window`` rows
 
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     shapes = own.select("doc_id", template_words(marked_words(F.col("text"))).alias("shape"))
     hits = None
-    for width, every in scans:
+    for width in widths:
         found = join_measured(
-            shapes.select("doc_id", F.posexplode(_windows(F.col("shape"), width, every)).alias("pos", "hash")),
-            anchors.filter(F.col("width") == width).drop("width", "stride"), "hash", "inner", BROADCAST_BYTES,
-        ).select("doc_id", "item_id", (F.col("pos") * every - F.col("at")).alias("shift"))
+            shapes.select("doc_id", F.posexplode(_windows(F.col("shape"), width)).alias("pos", "hash")),
+            anchors.filter(F.col("width") == width).drop("width"), "hash", "inner", BROADCAST_BYTES,
+        ).select("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("shift"))
         hits = found if hits is None else hits.union(found)
     if hits is None:
         return own.select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"),

@@ -135,7 +135,12 @@ def test_shared_runs_are_found_wherever_they_begin(spark):
     bench = spark.createDataFrame([(1, long), (2, short)], "item_id long, text string")
     got = rows(decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench), "doc_id", "item_id")
     assert sorted(got) == [(i, 1) for i in range(6)] + [(10 + i, 2) for i in range(6)]
-    # Without the short item, documents are read at every third word only.
+    # The short item makes no difference to the long one.
+    got = rows(decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench.filter("item_id = 1")), "doc_id", "item_id")
+    assert sorted(got) == [(i, 1) for i in range(6)]
+    # Every ninth word changed: no shared run is longer than a window.
+    edited = " ".join("zzz" if i % 9 == 8 else w for i, w in enumerate(long.split()))
+    docs = [(i, f"{invented(rng, 3 + i)} {edited} {invented(rng, 5)}") for i in range(6)]
     got = rows(decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench.filter("item_id = 1")), "doc_id", "item_id")
     assert sorted(got) == [(i, 1) for i in range(6)]
 
