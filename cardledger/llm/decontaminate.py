@@ -3,6 +3,8 @@
 Numbers, names and units become typed placeholders, so "Ann buys 3 kg" and
 "Bob buys 5 lb" have the same template.  Windows of the benchmark's templates
 are looked up among the template windows of every document by a hash join.
+Names show by their capitals only, so windows with the names as plain words are
+looked up too: they find copies in lower case or in capitals.
 Each hit is then aligned word by word: enough of the item must be there, and
 the placeholders must be filled consistently (one value always replaced by the
 same other value).
@@ -32,18 +34,28 @@ def marked_words(text: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(t, r"[^\p{L}\p{M}\p{N}@%]+", " ")))
 
 
+def _plain(words: Column) -> Column:
+    """``words`` without the marks of names, as a text in one case would give them."""
+    return F.translate(words, "@", "")
+
+
 def template_words(words: Column) -> Column:
     """``words`` as an array with every name, unit and number replaced by ``@``, ``%`` and ``#``."""
     t = F.regexp_replace(words, r"([@%])[^ ]+", "$1")
     return F.split(F.regexp_replace(t, r"(?<![^ ])\p{N}[^ ]*", "#"), " ")
 
 
-def _windows(words: Column, width: Column | int) -> Column:
-    """Hashes of all runs of ``width`` words."""
+def _shapes(words: Column) -> Column:
+    """The templates a text is looked up by: with its names as placeholders and as plain words."""
+    return F.array(template_words(words), template_words(_plain(words)))
+
+
+def _windows(shapes: Column, width: Column | int) -> Column:
+    """For each run of ``width`` words its distinct hashes over all ``shapes``."""
     width = F.lit(width) if isinstance(width, int) else width
-    last = F.size(words) - width
+    last = F.size(shapes[0]) - width
     starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, width)))
+    return F.transform(starts, lambda i: F.array_distinct(F.transform(shapes, lambda s: F.xxhash64(F.slice(s, i + 1, width)))))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -63,18 +75,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = benchmark.select(F.col(item_col).alias("item_id"), marked_words(F.col(item_text)).alias("item")).groupBy(
         "item").agg(F.min("item_id").alias("item_id")).withColumn("shape", template_words(F.col("item"))).filter(
         F.size("shape") >= min_words)
-    items = stored(items.select("item_id", "item", "shape", F.least(F.size("shape"), F.lit(window)).alias("width")), "decontaminate")
-    anchors = items.select("item_id", "shape", "width", F.posexplode(_windows(F.col("shape"), F.col("width"))).alias("at", "hash"))
+    items = stored(items.select("item_id", "item", F.least(F.size("shape"), F.lit(window)).alias("width")), "decontaminate")
+    anchors = items.select("item_id", "width", F.explode(_shapes(F.col("item"))).alias("shape"))
+    anchors = anchors.select("item_id", "shape", "width", F.posexplode(_windows(F.array("shape"), F.col("width"))).alias("at", "hashes"))
     plain = F.size(F.filter(F.slice("shape", F.col("at") + 1, F.col("width")), lambda w: ~w.isin("@", "%", "#")))
-    anchors = stored(anchors.filter(plain * 2 >= F.col("width")).select("hash", "item_id", "at", "width"), "decontaminate")
+    anchors = stored(anchors.filter(plain * 2 >= F.col("width")).select(
+        F.col("hashes")[0].alias("hash"), "item_id", "at", "width").distinct(), "decontaminate")
     widths = [r["width"] for r in anchors.select("width").distinct().orderBy("width").collect()]  # at most ``window`` rows
 
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
-    shapes = own.select("doc_id", template_words(marked_words(F.col("text"))).alias("shape"))
+    shapes = own.select("doc_id", marked_words(F.col("text")).alias("words")).select("doc_id", _shapes(F.col("words")).alias("shapes"))
     hits = None
     for width in widths:
         found = join_measured(
-            shapes.select("doc_id", F.posexplode(_windows(F.col("shape"), width)).alias("pos", "hash")),
+            shapes.select("doc_id", F.posexplode(_windows(F.col("shapes"), width)).alias("pos", "hashes")).select(
+                "doc_id", "pos", F.explode("hashes").alias("hash")),
             anchors.filter(F.col("width") == width).drop("width"), "hash", "inner", BROADCAST_BYTES,
         ).select("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("shift"))
         hits = found if hits is None else hits.union(found)
@@ -100,8 +115,9 @@ def _aligned(pairs: DataFrame, coverage: float) -> DataFrame:
         F.concat(pad, F.slice(c, first, F.size("a"))).alias(c) for c in ("b", "b_shape")])
     laid = laid.select("doc_id", "item_id", F.size("a").alias("words"), F.filter(F.transform(
         F.arrays_zip("a", "a_shape", "b", "b_shape"),
-        lambda w, i: F.when(w["a_shape"] == w["b_shape"], F.struct(
-            i.alias("i"), w["a"].alias("a"), w["b"].alias("b"), w["a_shape"].isin("@", "%", "#").alias("slot")))),
+        lambda w, i: F.when((w["a_shape"] == w["b_shape"]) | (_plain(w["a"]) == _plain(w["b"])), F.struct(
+            i.alias("i"), _plain(w["a"]).alias("a"), _plain(w["b"]).alias("b"),
+            ((w["a_shape"] == w["b_shape"]) & w["a_shape"].isin("@", "%", "#")).alias("slot")))),
         lambda w: w.isNotNull()).alias("same"))
     fits = laid.groupBy("doc_id", "item_id").agg(F.max("words").alias("words"), F.array_distinct(F.flatten(F.collect_set("same"))).alias("same"))
     slots = F.array_distinct(F.transform(F.filter("same", lambda w: w["slot"]), lambda w: F.struct(w["a"], w["b"])))

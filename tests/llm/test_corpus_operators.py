@@ -120,11 +120,11 @@ def test_reparameterised_questions_are_found(spark):
     other = ITEM.replace("Maria", "Julia").replace("12", "57").replace("kg", "lb").replace("Peter", "Oscar")
     mixed = ITEM.replace("Maria sold 12", "Julia sold 57").replace("Peter", "Maria")
     docs = [(1, f"Some words before. {ITEM} And more."), (2, f"Intro here. {other} Outro."), (3, "A farmer sold apples."), (4, None), (5, ""),
-            (6, ITEM.upper()), (7, "7 kg 8 kg 9 kg " * 50), (None, ITEM), (8, mixed)]
+            (6, ITEM.upper()), (7, "7 kg 8 kg 9 kg " * 50), (None, ITEM), (8, mixed), (14, f"so {ITEM.lower()} and")]
     bench = spark.createDataFrame([(9, ITEM), (10, ITEM), (11, None), (12, "Yes no"), (13, "1 2 3 4 5 6 7 8 9")], "item_id long, text string")
     got = {d: (i, c, v) for d, i, c, v in rows(decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench), "doc_id", "item_id", "covered", "verbatim")}
-    assert {1, 2, 8} <= set(got) <= {1, 2, 6, 8} and {g[0] for g in got.values()} == {9}
-    assert got[1][2] > 0.95 and got[2][2] < got[2][1]
+    assert set(got) == {1, 2, 6, 8, 14} and {g[0] for g in got.values()} == {9}
+    assert min(got[i][2] for i in (1, 6, 14)) > 0.95 and got[2][2] < got[2][1]
     assert decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench.limit(0)).count() == 0
 
 
