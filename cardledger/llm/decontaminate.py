@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, so "Ann buys 3 kg" and
 "Bob buys 5 lb" have the same template.  Windows of the benchmark's templates
 are looked up among the template windows of every document by a hash join.
 Names show by their capitals only, so windows with the names as plain words are
-looked up too: they find copies in lower case or in capitals.
+looked up too: they find copies in lower case or in capitals.  A capital that
+begins a sentence may be a name or not, so it is looked up as both.
 Each hit is then aligned word by word: enough of the item must be there, and
 the placeholders must be filled consistently (one value always replaced by the
 same other value).
@@ -26,28 +27,31 @@ UNITS = ("km", "m", "cm", "mm", "mi", "ft", "kg", "g", "mg", "lb", "oz", "l", "m
 
 def marked_words(text: Column) -> Column:
     """The text's words, space-joined and lower-cased.  ``@`` marks a name (a
-    capital inside a sentence), ``%`` a unit; numbers start with their digit."""
-    t = F.translate(F.coalesce(text, F.lit("")), "@%", "  ")
+    capital inside a sentence), ``^`` any other capitalised word, ``%`` a unit;
+    numbers start with their digit."""
+    t = F.translate(F.coalesce(text, F.lit("")), "@^%", "   ")
     t = F.regexp_replace(t, r"(?<=\p{N})[.,](?=\p{N})", "")
     t = F.regexp_replace(t, r"(?<=\p{N})\s?(?i:(" + "|".join(UNITS) + r"))(?![\p{L}\p{N}])", " %$1")
     t = F.regexp_replace(t, r"(?<=[\p{Ll}\p{N},;:]\s)(?=\p{Lu}\p{Ll})", "@")
-    return F.trim(F.lower(F.regexp_replace(t, r"[^\p{L}\p{M}\p{N}@%]+", " ")))
+    t = F.regexp_replace(t, r"(?<![\p{L}\p{M}\p{N}@%])(?=\p{Lu}\p{Ll})", "^")
+    return F.trim(F.lower(F.regexp_replace(t, r"[^\p{L}\p{M}\p{N}@%^]+", " ")))
 
 
 def _plain(words: Column) -> Column:
-    """``words`` without the marks of names, as a text in one case would give them."""
-    return F.translate(words, "@", "")
+    """``words`` without the marks of capitals, as a text in one case would give them."""
+    return F.translate(words, "@^", "")
 
 
 def template_words(words: Column) -> Column:
     """``words`` as an array with every name, unit and number replaced by ``@``, ``%`` and ``#``."""
-    t = F.regexp_replace(words, r"([@%])[^ ]+", "$1")
+    t = F.regexp_replace(F.translate(words, "^", ""), r"([@%])[^ ]+", "$1")
     return F.split(F.regexp_replace(t, r"(?<![^ ])\p{N}[^ ]*", "#"), " ")
 
 
 def _shapes(words: Column) -> Column:
-    """The templates a text is looked up by: with its names as placeholders and as plain words."""
-    return F.array(template_words(words), template_words(_plain(words)))
+    """The templates a text is looked up by: with the names inside its sentences,
+    no word and every capitalised word as placeholders."""
+    return F.array(template_words(words), template_words(_plain(words)), template_words(F.translate(words, "^", "@")))
 
 
 def _windows(shapes: Column, width: Column | int) -> Column:
@@ -104,7 +108,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def _aligned(pairs: DataFrame, coverage: float) -> DataFrame:
-    """Lay each item over its document at ``shift`` and keep those that fit."""
+    """Lay each item over its document at ``shift`` and keep those that fit.
+
+    A capitalised word that begins a sentence on either side may stand for
+    another one, as a name does, if it does so wherever the two occur.
+    """
     words = marked_words(F.col("text"))
     laid = pairs.select(
         "doc_id", "item_id", F.split("item", " ").alias("a"), template_words(F.col("item")).alias("a_shape"),
@@ -113,13 +121,19 @@ def _aligned(pairs: DataFrame, coverage: float) -> DataFrame:
     pad = F.array_repeat(F.lit(""), F.greatest(-F.col("shift"), F.lit(0)))
     laid = laid.select("doc_id", "item_id", "a", "a_shape", *[
         F.concat(pad, F.slice(c, first, F.size("a"))).alias(c) for c in ("b", "b_shape")])
-    laid = laid.select("doc_id", "item_id", F.size("a").alias("words"), F.filter(F.transform(
-        F.arrays_zip("a", "a_shape", "b", "b_shape"),
-        lambda w, i: F.when((w["a_shape"] == w["b_shape"]) | (_plain(w["a"]) == _plain(w["b"])), F.struct(
-            i.alias("i"), _plain(w["a"]).alias("a"), _plain(w["b"]).alias("b"),
-            ((w["a_shape"] == w["b_shape"]) & w["a_shape"].isin("@", "%", "#")).alias("slot")))),
-        lambda w: w.isNotNull()).alias("same"))
+    def pair(w: Column, i: Column) -> Column:
+        a, b, alike = _plain(w["a"]), _plain(w["b"]), w["a_shape"] == w["b_shape"]
+        names = w["a"].rlike("^[@^]") & w["b"].rlike("^[@^]")
+        return F.when(alike | (a == b) | names, F.struct(
+            i.alias("i"), a.alias("a"), b.alias("b"), (alike & w["a_shape"].isin("@", "%", "#")).alias("slot"),
+            names.alias("names"), (~alike & (a != b)).alias("unsure")))
+
+    laid = laid.select("doc_id", "item_id", F.size("a").alias("words"), F.filter(
+        F.transform(F.arrays_zip("a", "a_shape", "b", "b_shape"), pair), lambda w: w.isNotNull()).alias("same"))
     fits = laid.groupBy("doc_id", "item_id").agg(F.max("words").alias("words"), F.array_distinct(F.flatten(F.collect_set("same"))).alias("same"))
+    fits = fits.withColumn("names", F.array_distinct(F.transform(F.filter("same", lambda w: w["names"]), lambda w: F.struct(w["a"], w["b"]))))
+    fits = fits.withColumn("same", F.filter("same", lambda w: ~w["unsure"] | ~F.exists(
+        "names", lambda n: (n["a"] == w["a"]) != (n["b"] == w["b"]))))
     slots = F.array_distinct(F.transform(F.filter("same", lambda w: w["slot"]), lambda w: F.struct(w["a"], w["b"])))
     one_to_one = (F.size(F.array_distinct(F.transform("slots", lambda s: s["a"]))) == F.size("slots")) & (
         F.size(F.array_distinct(F.transform("slots", lambda s: s["b"]))) == F.size("slots"))

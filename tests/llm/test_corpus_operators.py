@@ -128,6 +128,15 @@ def test_reparameterised_questions_are_found(spark):
     assert decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench.limit(0)).count() == 0
 
 
+def test_names_that_begin_sentences_may_be_replaced(spark):
+    item = "Tom has 12 marbles and 7 coins. Tom gives 5 marbles to Sue. Tom finds 9 more coins at school. Tom now has how many coins?"
+    other = item.replace("Tom", "Ann").replace("Sue", "Eve").replace("12", "31").replace("7", "8").replace("5", "6").replace("9", "4")
+    docs = [(1, f"Some words. {other}"), (2, f"so {other} And more."), (3, "Ann has 31 marbles.")]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = rows(decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench), "doc_id", "covered")
+    assert sorted(got) == [(1, 1.0), (2, 1.0)]
+
+
 def test_shared_runs_are_found_wherever_they_begin(spark):
     rng = random.Random(11)
     long, short = invented(rng, 18), invented(rng, 8)
