@@ -41,11 +41,12 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to crawl each page, by written rules and by rules mined from rated pages.
 
-    A page is rated by the label of the document taken from it, which has its id.
+    A page is rated by the label of the document taken from it, whose id its URL ends in.
     """
     labels = read_table(spark, root, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return url_rules.judge_urls(read_table(spark, root, "pages"), labels, URL_RULES)
+        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    pages = read_table(spark, root, "pages").withColumn("doc_id", url_rules.document_of(F.col("url")))
+    return url_rules.judge_urls(pages, labels, URL_RULES, label_col="doc_id")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

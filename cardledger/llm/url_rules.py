@@ -33,6 +33,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^/?#]*([^?#]*)", 1)
 
 
+def document_of(url: Column) -> Column:
+    """The number that ends the path, which is the id of the document taken from the page; null without one."""
+    return F.regexp_extract(path_of(url), "/([0-9]+)/?$", 1).try_cast("long")
+
+
 def url_tokens(url: Column) -> Column:
     """Distinct tokens of a URL: labels of the host, steps of the path and names
     in the query, each with its place; digits are written as ``0``."""
@@ -81,25 +86,28 @@ def written_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id",
-               url_col: str = "url", min_support: float = 0.002, min_confidence: float = 0.6) -> DataFrame:
+               url_col: str = "url", min_support: float = 0.002, min_confidence: float = 0.6,
+               label_col: str | None = None) -> DataFrame:
     """``(page_id, host, path, rule, verdict, confidence)`` for every page.
 
-    ``labels`` has ``id_col`` and a boolean ``bad``.  ``confidence`` is that of
+    ``labels`` has a boolean ``bad`` and belongs to the pages with the same
+    ``label_col`` (``id_col`` unless given).  ``confidence`` is that of
     the strongest mined rule among the URL's tokens; it blocks a page that no
     written rule fits.  A null URL, or one without ``://``, has an empty host
     and path, no tokens of either and is allowed unless its query is telling.
     Pages keep one row each, also where ids or URLs repeat.
     """
-    own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")).withColumn("tokens", url_tokens(F.col("url")))
+    label_col = label_col or id_col
+    own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(label_col).alias("label_id")).withColumn("tokens", url_tokens(F.col("url")))
     own = own.withColumn("tokens_id", F.xxhash64("tokens"))
-    bad = labels.select(F.col(id_col).alias("page_id"), "bad").groupBy("page_id").agg(F.max("bad").alias("bad"))
-    mined = mine_rules(own.select("page_id", "tokens").join(bad, "page_id"), min_support, min_confidence)
+    bad = labels.select(F.col(label_col).alias("label_id"), "bad").groupBy("label_id").agg(F.max("bad").alias("bad"))
+    mined = mine_rules(own.select("label_id", "tokens").join(bad, "label_id"), min_support, min_confidence)
     kinds = own.groupBy("tokens_id").agg(F.first("tokens").alias("tokens"))
     posted = kinds.select("tokens_id", "tokens", F.explode("tokens").alias("post"))
     matched = stored(join_measured(posted, mined, "post", "inner", BROADCAST_BYTES).filter(
         F.size(F.array_except("rule_tokens", "tokens")) == 0).groupBy("tokens_id").agg(
         F.max("confidence").alias("confidence")), "url-rules")
-    judged = join_measured(own.drop("tokens"), matched, "tokens_id", "left", BROADCAST_BYTES)
+    judged = join_measured(own.drop("tokens", "label_id"), matched, "tokens_id", "left", BROADCAST_BYTES)
     judged = judged.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "confidence")
     written = written_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string>")
     return judged.withColumn("written", written).select(

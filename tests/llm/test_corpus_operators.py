@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.llm import chat, decontaminate, languages, mixing, quality, shards, simhash, topk, toxicity, url_rules
+from cardledger.llm import chat, decontaminate, jobs, languages, mixing, quality, shards, simhash, topk, toxicity, url_rules
 from cardledger.llm.components import connected_components
 
 DOCS = "doc_id long, text string"
@@ -171,6 +171,16 @@ def test_url_rules_and_mined_tokens(spark):
     assert url_rules.judge_urls(pages.limit(0), labels, []).count() == 0
 
 
+def test_pages_are_rated_by_the_document_in_their_url(spark, tmp_path):
+    urls = [(i, f"http://{'ads' if i % 2 else 'news'}.site.net/en/{1000 - i}?page=2") for i in range(200)] + [(900, None), (901, "http://a.net/" + "9" * 30)]
+    spark.createDataFrame(urls, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    # The documents with the pages' own ids are rated the other way round.
+    labels = [(1000 - i, 2, i % 2) for i in range(200)] + [(i, 2, 1 - i % 2) for i in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = dict(rows(jobs.url_verdicts(spark, str(tmp_path)), "page_id", "verdict"))
+    assert got == {i: "block" if i < 200 and i % 2 else "allow" for i, _ in urls}
+
+
 # Exact search
 
 def test_top_products_match_brute_force(spark):
