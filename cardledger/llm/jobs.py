@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import chat, decontaminate, languages, mixing, quality, shards, simhash, topk, toxicity, url_rules
+from cardledger.llm import (
+    chat, collocations, decontaminate, languages, mixing, passages, quality, shards, simhash, topk, toxicity, url_rules)
 from cardledger.llm.common import held_out, stored
 from cardledger.sources.tables import read_table
 
@@ -99,3 +100,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.grade(docs, quality.train(docs, ratings)).select(
         "doc_id", held_out().alias("held_out"), "expected_grade", "tail_probability",
         (F.col("tail_probability") >= KEEP_QUALITY_FROM).alias("keep"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document occur earlier in runs of 20, and a digest of what stays without them."""
+    return passages.without_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words most often go together."""
+    return collocations.collocations(read_table(spark, root, "documents"))
