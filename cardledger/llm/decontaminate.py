@@ -23,6 +23,10 @@ from cardledger.operators.joins import join_measured
 UNITS = ("km", "m", "cm", "mm", "mi", "ft", "kg", "g", "mg", "lb", "oz", "l", "ml", "h", "min", "s", "ms",
          "hours?", "minutes?", "seconds?", "days?", "weeks?", "months?", "years?", "meters?", "miles?", "grams?",
          "liters?", "dollars?", "euros?", "cents?", "percent")
+# Documents are looked up at every so many words.
+STEP = 3
+# Items of fewer words are looked up word for word only.
+TEMPLATE_WORDS = 5
 
 
 def marked_words(text: Column) -> Column:
@@ -30,10 +34,10 @@ def marked_words(text: Column) -> Column:
     capital inside a sentence), ``^`` any other capitalised word, ``%`` a unit;
     numbers start with their digit."""
     t = F.translate(F.coalesce(text, F.lit("")), "@^%", "   ")
-    t = F.regexp_replace(t, r"(?<=\p{N})[.,](?=\p{N})", "")
-    t = F.regexp_replace(t, r"(?<=\p{N})\s?(?i:(" + "|".join(UNITS) + r"))(?![\p{L}\p{N}])", " %$1")
-    t = F.regexp_replace(t, r"(?<=[\p{Ll}\p{N},;:]\s)(?=\p{Lu}\p{Ll})", "@")
-    t = F.regexp_replace(t, r"(?<![\p{L}\p{M}\p{N}@%])(?=\p{Lu}\p{Ll})", "^")
+    t = F.regexp_replace(t, r"[.,](?<=\p{N}.)(?=\p{N})", "")
+    t = F.regexp_replace(t, r"(\p{N})\s?(?i:(" + "|".join(UNITS) + r"))(?![\p{L}\p{N}])", "$1 %$2")
+    t = F.regexp_replace(t, r"\s(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;:]\s)", "$0@")
+    t = F.regexp_replace(t, r"\p{Lu}(?=\p{Ll})(?<![\p{L}\p{M}\p{N}@%]\p{Lu})", "^$0")
     return F.trim(F.lower(F.regexp_replace(t, r"[^\p{L}\p{M}\p{N}@%^]+", " ")))
 
 
@@ -44,8 +48,11 @@ def _plain(words: Column) -> Column:
 
 def template_words(words: Column) -> Column:
     """``words`` as an array with every name, unit and number replaced by ``@``, ``%`` and ``#``."""
-    t = F.regexp_replace(F.translate(words, "^", ""), r"([@%])[^ ]+", "$1")
-    return F.split(F.regexp_replace(t, r"(?<![^ ])\p{N}[^ ]*", "#"), " ")
+    def slot(w: Column) -> Column:
+        number = (w < ":") | ((w > "\u007f") & w.rlike(r"^\p{N}"))  # of the characters that words begin with, only digits sort before a colon
+        return F.when(w.startswith("@"), "@").when(w.startswith("%"), "%").when(number, "#").otherwise(w)
+
+    return F.transform(F.split(F.translate(words, "^", ""), " "), slot)
 
 
 def _shapes(words: Column) -> Column:
@@ -54,52 +61,78 @@ def _shapes(words: Column) -> Column:
     return F.array(template_words(words), template_words(_plain(words)), template_words(F.translate(words, "^", "@")))
 
 
-def _windows(shapes: Column, width: Column | int) -> Column:
-    """For each run of ``width`` words its distinct hashes over all ``shapes``."""
+def _windows(shapes: Column, width: Column | int, step: int = 1) -> Column:
+    """``(pos, hashes)`` for each run of ``width`` words that starts at a multiple
+    of ``step``: its place and its distinct hashes over all ``shapes``."""
     width = F.lit(width) if isinstance(width, int) else width
     last = F.size(shapes[0]) - width
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
-    return F.transform(starts, lambda i: F.array_distinct(F.transform(shapes, lambda s: F.xxhash64(F.slice(s, i + 1, width)))))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
+    return F.coalesce(F.transform(starts, lambda i: F.struct(i.alias("pos"), F.array_distinct(
+        F.transform(shapes, lambda s: F.xxhash64(F.slice(s, i + 1, width)))).alias("hashes"))), F.array())
+
+
+def _anchors(items: DataFrame, window: int) -> DataFrame:
+    """``(hash, item_id, at, width, step, exact)``: the runs of words that each item is looked up by.
+
+    Runs are ``window - STEP + 1`` words long, or as long as a shorter item.  A
+    run counts if it lies in a window of which at least half are plain words.
+    An item without such a window, or with too few words for a template, is
+    looked up by its very words.
+    """
+    long = F.size("shape") >= window
+    runs = items.withColumn("width", F.when(long, window - STEP + 1).otherwise(F.size("shape"))).withColumn("step", F.when(long, STEP).otherwise(1))
+    shaped = runs.select("item_id", "width", "step", F.explode(_shapes(F.col("item"))).alias("shape")).select(
+        "item_id", "width", "step", "shape", F.explode(_windows(F.array("shape"), F.col("width"))).alias("w"))
+
+    def telling(start: Column) -> Column:
+        words = F.slice("shape", start + 1, F.lit(window))
+        plain = F.size(F.filter(words, lambda w: ~w.isin("@", "%", "#")))
+        return (start >= 0) & ((F.size(words) == window) | (F.col("width") == F.size("shape"))) & (plain * 2 >= F.size(words))
+
+    near = F.exists(F.array(*[F.lit(i) for i in range(STEP)]), lambda i: telling(F.col("w.pos") - i))
+    shaped = shaped.filter(near & (F.size("shape") >= TEMPLATE_WORDS)).select(
+        F.col("w.hashes")[0].alias("hash"), "item_id", F.col("w.pos").alias("at"), "width", "step", F.lit(False).alias("exact")).distinct()
+    rest = runs.join(shaped.select("item_id").distinct(), "item_id", "left_anti").select(
+        "item_id", "width", "step", F.explode(_windows(F.array(F.split(_plain(F.col("item")), " ")), F.col("width"))).alias("w"))
+    return shaped.union(rest.select(F.col("w.hashes")[0], "item_id", "w.pos", "width", "step", F.lit(True)))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 item_col: str = "item_id", item_text: str = "text", window: int = 8, min_words: int = 5,
+                 item_col: str = "item_id", item_text: str = "text", window: int = 8, min_words: int = 3,
                  coverage: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, covered, verbatim)``: benchmark items that a document holds.
 
     ``covered`` is the share of the item's template found in the document and
     ``verbatim`` the share found word for word; a row needs ``coverage`` of the
     first with consistent placeholders, or of the second.  Any shared run of
-    ``window`` words is found, wherever it begins; items shorter than that are
-    looked up as a whole.  Items under ``min_words`` words, or without a window that
-    is at least half plain words, cannot be told from chance and take no part.
-    Equal items are reported once, under the least id.  Null or empty texts
-    match nothing; documents with a null id are left out.
+    ``window`` words is found, wherever it begins: documents are read at every
+    third word, items at every word, in runs two words shorter.  Items shorter
+    than a window are looked up as a whole, and those without plain words enough
+    for a template by their very words.  Items under ``min_words`` words cannot
+    be told from chance and take no part.  Equal items are reported once, under
+    the least id.  Null or empty texts match nothing; documents with a null id
+    are left out.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), marked_words(F.col(item_text)).alias("item")).groupBy(
         "item").agg(F.min("item_id").alias("item_id")).withColumn("shape", template_words(F.col("item"))).filter(
         F.size("shape") >= min_words)
-    items = stored(items.select("item_id", "item", F.least(F.size("shape"), F.lit(window)).alias("width")), "decontaminate")
-    anchors = items.select("item_id", "width", F.explode(_shapes(F.col("item"))).alias("shape"))
-    anchors = anchors.select("item_id", "shape", "width", F.posexplode(_windows(F.array("shape"), F.col("width"))).alias("at", "hashes"))
-    plain = F.size(F.filter(F.slice("shape", F.col("at") + 1, F.col("width")), lambda w: ~w.isin("@", "%", "#")))
-    anchors = stored(anchors.filter(plain * 2 >= F.col("width")).select(
-        F.col("hashes")[0].alias("hash"), "item_id", "at", "width").distinct(), "decontaminate")
-    widths = [r["width"] for r in anchors.select("width").distinct().orderBy("width").collect()]  # at most ``window`` rows
+    items = stored(items.select("item_id", "item", "shape"), "decontaminate")
+    anchors = stored(_anchors(items, window), "decontaminate")
+    kinds = anchors.select("width", "step", "exact").distinct().collect()  # at most four rows for each width up to ``window``
+    widths = {w: min(r["step"] for r in kinds if r["width"] == w) for w in {r["width"] for r in kinds}}
 
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
-    shapes = own.select("doc_id", marked_words(F.col("text")).alias("words")).select("doc_id", _shapes(F.col("words")).alias("shapes"))
-    hits = None
-    for width in widths:
-        found = join_measured(
-            shapes.select("doc_id", F.posexplode(_windows(F.col("shapes"), width)).alias("pos", "hashes")).select(
-                "doc_id", "pos", F.explode("hashes").alias("hash")),
-            anchors.filter(F.col("width") == width).drop("width"), "hash", "inner", BROADCAST_BYTES,
-        ).select("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("shift"))
-        hits = found if hits is None else hits.union(found)
-    if hits is None:
+    if not widths:
         return own.select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"),
                           F.lit(0.0).alias("covered"), F.lit(0.0).alias("verbatim")).filter(F.lit(False))
+    shapes = _shapes(F.col("words"))
+    if any(r["exact"] for r in kinds):
+        shapes = F.concat(shapes, F.array(F.split(_plain(F.col("words")), " ")))
+    runs = own.select("doc_id", marked_words(F.col("text")).alias("words")).select("doc_id", shapes.alias("shapes")).select("doc_id", F.explode(F.concat(
+        *[_windows(F.col("shapes"), width, step) for width, step in widths.items()])).alias("w"))
+    hits = join_measured(
+        runs.select("doc_id", "w.pos", F.explode("w.hashes").alias("hash")), anchors.select("hash", "item_id", "at"), "hash", "inner",
+        BROADCAST_BYTES).select("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("shift"))
     hits = stored(hits.distinct(), "decontaminate")
 
     pairs = join_measured(own, hits, "doc_id", "inner", BROADCAST_BYTES)

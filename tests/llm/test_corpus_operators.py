@@ -128,6 +128,16 @@ def test_reparameterised_questions_are_found(spark):
     assert decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench.limit(0)).count() == 0
 
 
+def test_short_items_and_items_of_numbers_are_found_word_for_word(spark):
+    items = ["Name three noble gases", "add 3 and 4", "solve the riddle of sand", "what colour is a ripe lemon", "list all rivers that cross the border", "1 2 3 5 8 13 21 34 55"]
+    rng = random.Random(5)
+    docs = [(10 * k + i, f"{invented(rng, 3 + i)} {text} {invented(rng, 4)}") for k, text in enumerate(items) for i in range(4)]
+    docs += [(100, "name two noble metals"), (101, "9 8 7 6 5 4 3 2 1")]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = rows(decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench), "doc_id", "item_id")
+    assert sorted(got) == [(10 * k + i, k) for k in range(len(items)) for i in range(4)]
+
+
 def test_names_that_begin_sentences_may_be_replaced(spark):
     item = "Tom has 12 marbles and 7 coins. Tom gives 5 marbles to Sue. Tom finds 9 more coins at school. Tom now has how many coins?"
     other = item.replace("Tom", "Ann").replace("Sue", "Eve").replace("12", "31").replace("7", "8").replace("5", "6").replace("9", "4")
