@@ -40,6 +40,11 @@ def marked(turns: list[Turn], first: int = 0) -> str:
     return "".join(f"<|turn|>{escape(role)}<|text|>{escape(text)}<|end|>\n" for role, text in turns)
 
 
+marked.turns_alone = True
+# Turns that such a template is given again with each new one.
+CONTEXT = 4
+
+
 def _shared(a: str, b: str) -> int:
     """How many leading characters two texts share."""
     low, high = 0, min(len(a), len(b))
@@ -55,19 +60,19 @@ def _shared(a: str, b: str) -> int:
 class Renderer:
     """Renders one conversation turn by turn.
 
-    The template sees the turns so far, at most ``2 * context`` of them, and
-    the position of the first one it sees, so a conversation of any length is
-    formatted in steady time and memory.
+    The template sees all turns so far.  Only if it treats each turn alone does
+    it see the last ones, at most ``2 * context``, and the position of the first
+    of them; a conversation of any length then takes steady time and memory.
     """
 
-    def __init__(self, template: Template, context: int):
+    def __init__(self, template: Template, context: int | None):
         self.template, self.context = template, context
         self.turns: list[Turn] = []
         self.first, self.before = 0, ""
 
     def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
         """The text that this turn adds, where its own text lies in it, and whether earlier text changed."""
-        if len(self.turns) >= 2 * self.context:
+        if self.context and len(self.turns) >= 2 * self.context:
             self.first += self.context
             self.turns = self.turns[self.context:]
             self.before = self.template(self.turns, self.first)
@@ -82,7 +87,7 @@ class Renderer:
         return after[start:], begin, end, not kept
 
 
-def format_conversations(turns: DataFrame, template: Template = marked, context: int = 4, loss_role: str = "assistant") -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = marked, loss_role: str = "assistant") -> DataFrame:
     """One row per turn: ``conv_id, position, role, rendered, text_start, text_end, loss, rewrites_history``.
 
     A conversation's formatted text is its ``rendered`` pieces in order of
@@ -94,8 +99,15 @@ def format_conversations(turns: DataFrame, template: Template = marked, context:
     Turns are ordered by ``turn``, nulls last, then role and text; repeated rows
     are turns of their own.  Null roles and texts count as empty; rows with a
     null ``conv_id`` form one conversation.  Conversations stream through a
-    task turn by turn and are never held whole; the rows stay in order.
+    task turn by turn; the rows stay in order.
+
+    The template is given every prefix of a conversation, so one that reads or
+    rewrites any earlier turn is rendered rightly.  A template with the
+    attribute ``turns_alone`` set promises to render each turn by itself, and is
+    given only the last few.
     """
+    context = CONTEXT if getattr(template, "turns_alone", False) else None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, renderer, position = object(), None, 0
         for batch in batches:

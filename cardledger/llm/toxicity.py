@@ -175,12 +175,13 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000) -> Gramm
     are left out; without labels no insult is known.
     """
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = learn_insults((t, bad) for b in batches for t, bad in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
+        found = learn_insults((t, bad) for b in batches for t, bad in zip(b["text"].to_pylist(), b["toxic"].to_pylist(), strict=True))
         yield pa.RecordBatch.from_pydict({"mark": pa.array(list(found), pa.string()), "weight": pa.array(list(found.values()), pa.float64())})
 
     chosen = bounded_sample(labels.filter("toxic is not null"), "doc_id", sample_rows).select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
-    rows = docs.select("doc_id", "text").filter("text is not null").join(chosen, "doc_id").select("text", "toxic")
-    marks = {r["mark"]: r["weight"] for r in rows.repartition(1).mapInArrow(learned, "mark string, weight double").collect()}
+    rows = docs.select("doc_id", "text").filter("text is not null").join(chosen, "doc_id").select("doc_id", "text", "toxic")
+    ordered = rows.repartition(1).sortWithinPartitions("doc_id", "text", "toxic")  # the same insults, however the rows arrive
+    marks = {r["mark"]: r["weight"] for r in ordered.mapInArrow(learned, "mark string, weight double").collect()}
     return Grammar({m[:-1]: w for m, w in marks.items() if m.endswith("$")}, {m: w for m, w in marks.items() if not m.endswith("$")})
 
 

@@ -18,8 +18,8 @@ from cardledger.llm.common import BROADCAST_BYTES, stored
 from cardledger.operators.joins import join_measured
 
 BAD = "label:bad"
-# Labelled pages that a mined rule must rest on, however small the table.
-LEAST_PAGES = 30
+# Deviations by which a rule's confidence is lowered for the pages it rests on (a 95% bound).
+DEVIATIONS = 1.96
 
 
 def host_of(url: Column) -> Column:
@@ -51,19 +51,27 @@ def url_tokens(url: Column) -> Column:
         each(F.regexp_replace(query, "=[^&]*", ""), "&", "query:"))))
 
 
+def _surely(share: Column, pages: Column) -> Column:
+    """The share that holds at least, having been seen on so many pages (Wilson's lower bound)."""
+    z = DEVIATIONS ** 2 / pages
+    return (share + z / 2 - F.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
+
+
 def mine_rules(tokens: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6) -> DataFrame:
     """``(rule_id, rule_tokens, confidence, post)`` from rows ``(tokens, bad)``.
 
     ``post`` is the rule's rarest token.  Rows without a label are left out.
-    A rule holds on ``min_support`` of the labelled pages and on
-    ``LEAST_PAGES`` of them at least.
+    A rule holds on ``min_support`` of the labelled pages.  Its ``confidence`` is
+    the lower bound that its pages support, so a rule seen on few pages must be
+    right on nearly all of them; the same law holds for tables of every size.
     """
     labelled = stored(tokens.filter("bad is not null").select(
         F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("tokens")), "url-rules")
-    support = min(1.0, max(min_support, LEAST_PAGES / max(1, labelled.count())))
-    model = FPGrowth(itemsCol="tokens", minSupport=support, minConfidence=min_confidence).fit(labelled)
+    pages = labelled.count()
+    model = FPGrowth(itemsCol="tokens", minSupport=min_support, minConfidence=min_confidence).fit(labelled)
     rules = model.associationRules.filter(F.col("consequent")[0] == BAD).select(
-        F.array_sort("antecedent").alias("rule_tokens"), "confidence").withColumn("rule_id", F.xxhash64("rule_tokens"))
+        F.array_sort("antecedent").alias("rule_tokens"), _surely(F.col("confidence"), F.col("support") * pages / F.col("confidence")).alias("confidence"),
+    ).filter(F.col("confidence") >= min_confidence).withColumn("rule_id", F.xxhash64("rule_tokens"))
     counts = labelled.select(F.explode("tokens").alias("post")).groupBy("post").agg(F.count(F.lit(1)).alias("n"))
     rarest = rules.select("rule_id", F.explode("rule_tokens").alias("post")).join(counts, "post").groupBy("rule_id").agg(
         F.min_by("post", F.struct("n", "post")).alias("post"))

@@ -31,6 +31,17 @@ def rows(df, *cols):
 TURNS = "conv_id long, turn long, role string, text string, rendered string"
 
 
+def test_templates_see_every_earlier_turn(spark):
+    def forgetful(turns, first=0):
+        """Drops all but the last answer, as some templates drop old reasoning."""
+        last = max((i for i, (role, _) in enumerate(turns) if role == "assistant"), default=-1)
+        return "".join(f"{role}:{text if role == 'user' or i == last else ''};" for i, (role, text) in enumerate(turns))
+
+    data = [(1, i, ("user", "assistant")[i % 2], f"t{i}", "") for i in range(24)]
+    got = rows(chat.format_conversations(spark.createDataFrame(data, TURNS), forgetful), "position", "rewrites_history")
+    assert [p for p, changed in sorted(got) if changed] == list(range(3, 24, 2))
+
+
 def test_chat_texts_survive_formatting(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|>\n<|turn|>user", "\\<|", "a\\\\", "", "é\n" * 3000]
     data = [(1, i, ("user", "assistant")[i % 2], t, "clash") for i, t in enumerate(texts * 5)] + [(2, None, None, None, "clash"), (2, 0, "user", "x", "clash")]
@@ -166,6 +177,14 @@ def test_shared_runs_are_found_wherever_they_begin(spark):
 
 # URL rules
 
+def test_mined_rules_follow_one_law_at_every_size(spark):
+    def mined(times):
+        pages = [(["host:ads"], i < 18) for i in range(20)] + [(["host:few"], True)] * 2 + [(["host:news"], i < 5) for i in range(78)]
+        return {r["post"] for r in url_rules.mine_rules(spark.createDataFrame(pages * times, "tokens array<string>, bad boolean")).collect()}
+
+    assert mined(1) == {"host:ads"} and mined(20) == {"host:ads", "host:few"}
+
+
 def test_url_rules_and_mined_tokens(spark):
     urls = [(i, f"http://{'ads' if i % 2 else 'news'}.site.net/en/{i}") for i in range(200)]
     odd = [(900, None), (901, "no scheme"), (902, "HTTP://A.EXAMPLE.ORG/es/1?x#y"), (903, "x://notexample.org/en/12"), (904, "http://b.com?q=/de/"), (905, "http://b.com/de/1")]
@@ -191,6 +210,17 @@ def test_pages_are_rated_by_the_document_in_their_url(spark, tmp_path):
     assert got == {i: "block" if i < 200 and i % 2 else "allow" for i, _ in urls}
 
 
+# Toxicity
+
+def test_insults_do_not_depend_on_how_rows_are_dealt(spark):
+    rng = random.Random(8)
+    data = [(i, invented(rng, 30, "abcdef") + (f" you zorkel{rng.choice(['s', 'ing', ''])}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    frame = spark.createDataFrame(data, "doc_id long, text string, toxic int")
+    learned = [toxicity.train(f.select("doc_id", "text"), f.select("doc_id", "toxic")) for f in (frame.repartition(1), frame.repartition(7), frame.orderBy(F.rand(3)))]
+    assert learned[0].stems or learned[0].words
+    assert all((g.words, g.stems) == (learned[0].words, learned[0].stems) for g in learned)
+
+
 # Exact search
 
 def test_top_products_match_brute_force(spark):
