@@ -3,7 +3,7 @@
 from cardledger.sinks.files import (
     append_table,
     completed_runs,
-    current_key_paths,
+    current_keys,
     exists,
     persist_table,
     read_by_key,
@@ -15,7 +15,7 @@ from cardledger.sinks.files import (
 )
 
 __all__ = [
-    "append_table", "completed_runs", "current_key_paths", "exists", "persist_table",
+    "append_table", "completed_runs", "current_keys", "exists", "persist_table",
     "read_by_key", "read_current", "read_latest_snapshot", "replace_table", "write_by_key",
     "write_snapshot",
 ]

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
-# Start of the marker file that a completed run of per-key outputs leaves; its run id follows.
-WRITTEN = "_written-"
+# Folder, beside the outputs, of the table that says which run wrote which keys.
+KEYS = "_keys"
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "nullValue": "", "emptyValue": ""}
 
@@ -111,48 +111,51 @@ def write_by_key(df: DataFrame, path: str, key: str, run_id: str, fmt: str = "pa
     the rows are first range-partitioned on the key (and ``spread``
     columns), for keys whose rows are scattered: each output then comes from
     few tasks, while a key holding many rows is still split over several.
+
+    The run's keys go into a table of their own once all outputs are there.
+    That table says which version of a key is current.
     """
     from pyspark.sql import functions as F
 
-    staged = df.withColumn("version", F.lit(run_id))
+    spark, target = df.sparkSession, f"{path.rstrip('/')}/version={run_id}"
+    staged = df
     if cluster:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        staged = staged.repartitionByRange(n, F.col(key), *[F.col(c) for c in spread])
-    _writer(staged, fmt, options).partitionBy(key, "version").mode("append").save(path)
-    fs, marker = _fs(df.sparkSession, f"{path.rstrip('/')}/{WRITTEN}{run_id}")
-    fs.create(marker).close()
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        staged = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in spread])
+    _writer(staged, fmt, options).partitionBy(key).mode("errorifexists").save(target)
+    # Reads the folders' names only.  The type is given: a key of digits must stay text.
+    keys = spark.read.format(fmt).options(**(options or {})).schema(df.schema).load(target).select(key).distinct()
+    write_snapshot(keys.withColumn("version", F.lit(run_id)), f"{path.rstrip('/')}/{KEYS}", run_id)
 
 
-def current_key_paths(spark: SparkSession, path: str) -> list[str]:
-    """The folder of the latest version of each key under ``path`` whose run completed."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{WRITTEN}*")
-    written = {status.getPath().getName()[len(WRITTEN):] for status in fs.globStatus(markers) or []}
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/version=*")
-    latest: dict[str, tuple[str, str]] = {}
-    for status in fs.globStatus(pattern) or []:
-        if not status.isDirectory():
-            continue
-        version_dir = status.getPath()
-        parent = version_dir.getParent().toString()
-        version = version_dir.getName()[len("version="):]
-        if version in written and (parent not in latest or version > latest[parent][0]):
-            latest[parent] = (version, version_dir.toString())
-    return sorted(v for _, v in latest.values())
+def current_keys(spark: SparkSession, path: str) -> DataFrame | None:
+    """Each key under ``path`` with its latest version whose run completed; None before the first run."""
+    from pyspark.sql import functions as F
+
+    runs = completed_runs(spark, f"{path.rstrip('/')}/{KEYS}")
+    if not runs:
+        return None
+    written = spark.read.parquet(*[f"{path.rstrip('/')}/{KEYS}/run_id={r}" for r in runs])
+    return written.groupBy(written.columns[0]).agg(F.max("version").alias("version"))
 
 
 def read_by_key(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
                 options: dict | None = None) -> DataFrame:
-    """The current output of every key, with the key and version columns."""
-    paths = current_key_paths(spark, path)
-    r = _reader(spark, fmt, schema, options).option("basePath", path)
-    if not paths:
+    """The current output of every key, with the key and version columns.
+
+    The current versions are found by a join, so no list of keys passes
+    through the driver; a filter on the key reads the folders of those keys only.
+    """
+    from cardledger.operators.joins import join_measured
+
+    keys = current_keys(spark, path)
+    if keys is None:
         if schema is None:
             raise FileNotFoundError(f"no output under {path}")
         return spark.createDataFrame([], schema)
-    return r.load(paths)
+    rows = _reader(spark, fmt, schema, options).load(path)
+    own = keys.toDF("_key", "_version")
+    return join_measured(rows, own, (rows["version"] == own["_version"]) & rows[keys.columns[0]].eqNullSafe(own["_key"]), "left_semi")
 
 
 def persist_table(df: DataFrame, path: str) -> DataFrame:

@@ -107,7 +107,7 @@ def test_an_unfinished_write_leaves_the_earlier_version_of_a_key_current(spark,
     path = f"{tmp_dir}/k"
     write_by_key(spark.createDataFrame([("a", 1)], "k string, v int"), path, "k", "r1")
     # As left by a run that stopped while its files were being moved into place.
-    spark.createDataFrame([(7,)], "v int").write.parquet(f"{path}/k=a/version=r2")
+    spark.createDataFrame([(7,)], "v int").write.parquet(f"{path}/version=r2/k=a")
     assert [r.v for r in read_by_key(spark, path, schema="v int, k string, version string").collect()] == [1]
 
 
