@@ -13,11 +13,17 @@ state does not grow inside the stream and no watermark is needed (an
 old-dated record is always accepted).  Each micro-batch writes its own
 output folder under ``batch_id=<n>``; a batch whose output is already
 complete is skipped, so replaying a batch after a failure is harmless.
+
+After some batches the stored rows are merged into a base, and later batches
+are filed under it.  Reading takes the latest base and the few batches after
+it, however many there have been.  The base of the unique transactions is kept
+in buckets by id, so a batch looks up its ids in their buckets only.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +31,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.codes import rename_pix
 from cardledger.functions.tax_ids import normalize_tax_id
 from cardledger.operators.dedupe import first_per_key, last_per_key
+from cardledger.operators.history import union_tables
 from cardledger.operators.joins import join_measured, materialize
 from cardledger.operators.registry import enrich_merchants, registry_by_tax_id
 from cardledger.schemas import LEDGER_COLUMNS, SETTLEMENT_DETAIL_COLUMNS, TRANSACTION_COLUMNS
@@ -83,23 +90,29 @@ def run_settlement_ingest(spark: SparkSession, landing: str, out: str, checkpoin
 
 def read_settlement_ingest(spark: SparkSession, out: str) -> DataFrame:
     """Every record the ingest stream committed."""
-    return read_batches(spark, out, DETAIL_DDL).select(*SETTLEMENT_DETAIL_COLUMNS)
+    return read_batches(spark, out, DETAIL_DDL).select(*SETTLEMENT_DETAIL_COLUMNS)  # this stream only appends and has no base
 
 
 # Batch-keyed outputs.
 
-def _attempts(spark: SparkSession, out: str) -> dict[int, str]:
-    """The completed output folder of each batch (the first one completed).
+# The base before the first merge, and how many batches are filed under a base before the next one.
+NO_BASE = -2
+BATCHES_PER_BASE = 20
 
-    One glob for the completion markers lists them, however many batches
-    have run.
-    """
+
+def latest_base(spark: SparkSession, out: str) -> tuple[int, str | None]:
+    """The greatest batch that a completed base includes, and the base's folder."""
     fs, p = _fs(spark, out)
-    if not fs.exists(p):
-        return {}
-    jvm = spark._jvm
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/base=*/attempt=*/{SUCCESS}")
+    bases = [m.getPath().getParent() for m in fs.globStatus(pattern) or []]
+    return max(((int(b.getParent().getName()[len("base="):]), b.toString()) for b in bases), default=(NO_BASE, None))
+
+
+def _attempts(spark: SparkSession, out: str, base: int) -> dict[int, str]:
+    """The completed output folder of each batch after ``base`` (the first one completed)."""
+    fs, _ = _fs(spark, out)
     done: dict[int, str] = {}
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/batch_id=*/attempt=*/{SUCCESS}")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/after={base}/batch_id=*/attempt=*/{SUCCESS}")
     markers = sorted((m.getModificationTime(), m.getPath().getParent().toString(), m.getPath().getParent())
                      for m in fs.globStatus(pattern) or [])
     for _, name, path in markers:
@@ -109,28 +122,53 @@ def _attempts(spark: SparkSession, out: str) -> dict[int, str]:
 
 
 def batch_done(spark: SparkSession, out: str, batch_id: int) -> bool:
-    return batch_id in _attempts(spark, out)
+    base, _ = latest_base(spark, out)
+    return batch_id <= base or batch_id in _attempts(spark, out, base)
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     """Write one batch's rows to a fresh attempt folder of that batch."""
-    df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    base, _ = latest_base(spark=df.sparkSession, out=out)
+    df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/after={base}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_base(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The rows merged into the latest base; none before the first merge."""
+    _, path = latest_base(spark, out)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Every completed batch's rows, with the batch id.
+    """The rows of every completed batch after the latest base, with the batch id.
 
     One scan over the chosen attempt folders; ``batch_id`` comes from the
     folder names, so the plan stays the same size as batches accumulate.
     """
-    attempts = _attempts(spark, out)
+    base, _ = latest_base(spark, out)
+    attempts = _attempts(spark, out, base)
     if not attempts:
         return spark.createDataFrame([], schema + ", batch_id int")
     paths = [path for _, path in sorted(attempts.items())]
-    df = spark.read.schema(schema + ", batch_id int, attempt string").option("basePath", out).parquet(*paths)
+    df = spark.read.schema(schema + ", batch_id int, attempt string").option("basePath", f"{out.rstrip('/')}/after={base}").parquet(*paths)
     return df.drop("attempt")
 
 
+def merge_batches(spark: SparkSession, out: str, current: Callable[[], DataFrame], every: int, buckets: str | None = None) -> None:
+    """Write ``current()``, the stored rows as of now, as the new base once ``every`` batches have come after the last one.
+
+    A merge that stops midway is not seen, and the next batch tries again.
+    Earlier bases and batches stay for readers that still use them.  With
+    ``buckets``, the base has a folder for each value of that column.
+    """
+    base, _ = latest_base(spark, out)
+    attempts = _attempts(spark, out, base)
+    if len(attempts) < every:
+        return
+    rows = current()
+    writer = (rows.repartition(buckets).write.partitionBy(buckets) if buckets else rows.write).mode("errorifexists")
+    writer.parquet(f"{out.rstrip('/')}/base={max(attempts)}/attempt={uuid.uuid4().hex}")
+
+
 # Unique transactions across runs.
 
 TRANSACTION_DDL = (
@@ -139,36 +177,54 @@ TRANSACTION_DDL = (
 )
 
 
-def _unique_batch(spark: SparkSession, out: str):
+# Folders that the base's ids are spread over.
+ID_BUCKETS = 256
+BUCKETED_DDL = TRANSACTION_DDL + ", bucket int"
+
+
+def id_bucket(txn_id: str = "txn_id") -> F.Column:
+    return F.pmod(F.xxhash64(txn_id), F.lit(ID_BUCKETS)).cast("int")
+
+
+def stored_ids(spark: SparkSession, out: str, ids: DataFrame) -> DataFrame:
+    """Those of ``ids`` (column ``_id``) that are stored already.
+
+    Of the base only the buckets of these ids are read: one number per bucket
+    passes through the driver, so at most ``ID_BUCKETS``.
+    """
+    buckets = [r[0] for r in ids.select(id_bucket("_id")).distinct().collect()]
+    base = read_base(spark, out, BUCKETED_DDL).filter(F.col("bucket").isin(buckets)).select("txn_id")
+    stored = base.unionByName(read_batches(spark, out, TRANSACTION_DDL).select("txn_id"))
+    return join_measured(stored, ids, stored["txn_id"].eqNullSafe(ids["_id"]), "left_semi")
+
+
+def _unique_batch(spark: SparkSession, out: str, batches_per_base: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, out, batch_id):
             return
+        merge_batches(spark, out, lambda: read_unique_transactions(spark, out).withColumn("bucket", id_bucket()), batches_per_base, "bucket")
         records = settlement_transaction_records(number_lines(batch, store=False))
         first = materialize(first_per_key(records, ["txn_id"], ["source_file", "line_no"])
                             .select(*TRANSACTION_COLUMNS))
-        # The stored ids are only scanned: the batch's ids (measured, then
-        # broadcast while small) pick the ones already stored, and the batch
-        # is checked against that short list.
-        ids = first.select(F.col("txn_id").alias("_id"))
-        stored = read_batches(spark, out, TRANSACTION_DDL).select("txn_id")
-        seen = join_measured(stored, ids, stored["txn_id"].eqNullSafe(ids["_id"]), "left_semi")
+        seen = stored_ids(spark, out, first.select(F.col("txn_id").alias("_id")))
         new = first.join(seen, first["txn_id"].eqNullSafe(seen["txn_id"]), "left_anti")
         write_batch(new, out, batch_id)
     return handle
 
 
 def run_unique_transactions(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                            files_per_batch: int | None = None) -> None:
+                            files_per_batch: int | None = None, batches_per_base: int = BATCHES_PER_BASE) -> None:
     """Keep one canonical transaction per id across every run: an id already
     stored keeps its row; a new id enters with its first record."""
     lines = settlement_file_stream(spark, landing, files_per_batch=files_per_batch)
-    query = (lines.writeStream.foreachBatch(_unique_batch(spark, out))
+    query = (lines.writeStream.foreachBatch(_unique_batch(spark, out, batches_per_base))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_unique_transactions(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, TRANSACTION_DDL).select(*TRANSACTION_COLUMNS)
+    parts = read_base(spark, out, TRANSACTION_DDL), read_batches(spark, out, TRANSACTION_DDL)
+    return union_tables([p.select(*TRANSACTION_COLUMNS) for p in parts])
 
 
 # Ledger kept current by the stream.
@@ -187,10 +243,11 @@ def start_ledger(spark: SparkSession, typed_history: DataFrame, out: str) -> Non
         write_batch(typed_history.select(*LEDGER_COLUMNS), out, BASE_BATCH)
 
 
-def _ledger_batch(spark: SparkSession, registry: DataFrame, out: str):
+def _ledger_batch(spark: SparkSession, registry: DataFrame, out: str, batches_per_base: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, out, batch_id):
             return
+        merge_batches(spark, out, lambda: _current_rows(spark, out), batches_per_base)
         records = settlement_transaction_records(number_lines(batch, store=False)).withColumn("_neg_line", -F.col("line_no"))
         # Within a batch the latest file wins, then its first line.
         latest = last_per_key(records, ["txn_id"], ["source_file", "_neg_line"]).select(*TRANSACTION_COLUMNS)
@@ -206,7 +263,7 @@ def _ledger_batch(spark: SparkSession, registry: DataFrame, out: str):
 
 
 def run_ledger_stream(spark: SparkSession, landing: str, merchants: DataFrame, out: str,
-                      checkpoint: str, files_per_batch: int | None = 1) -> None:
+                      checkpoint: str, files_per_batch: int | None = 1, batches_per_base: int = BATCHES_PER_BASE) -> None:
     """Enrich each arriving file and store it as that batch's delta.
 
     The registry is reduced to one row per id once per run, not once per
@@ -214,14 +271,25 @@ def run_ledger_stream(spark: SparkSession, landing: str, merchants: DataFrame, o
     """
     registry = materialize(registry_by_tax_id(merchants))
     lines = settlement_file_stream(spark, landing, files_per_batch=files_per_batch)
-    query = (lines.writeStream.foreachBatch(_ledger_batch(spark, registry, out))
+    query = (lines.writeStream.foreachBatch(_ledger_batch(spark, registry, out, batches_per_base))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def _current_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Per id the row of the latest batch, else that of the base.
+
+    The base holds an id once, so only the batches after it are grouped, and
+    its rows are kept unless one of those batches replaced them.
+    """
+    batches = read_batches(spark, out, LEDGER_DDL)
+    latest = last_per_key(batches, ["txn_id"], ["batch_id"]).select(*LEDGER_COLUMNS)
+    base = read_base(spark, out, LEDGER_DDL)
+    ids = materialize(batches.select(F.col("txn_id").alias("_id")).distinct())
+    return join_measured(base, ids, base["txn_id"].eqNullSafe(ids["_id"]), "left_anti").select(*LEDGER_COLUMNS).unionByName(latest)
+
+
 def read_ledger(spark: SparkSession, out: str) -> DataFrame:
-    """The current ledger: per id, the row of the latest batch (the base
+    """The current ledger: per id, the row of the latest batch (the stored
     history counts as the earliest), with ``Não se aplica`` shown as Pix."""
-    rows = read_batches(spark, out, LEDGER_DDL)
-    current = last_per_key(rows, ["txn_id"], ["batch_id"]).select(*LEDGER_COLUMNS)
-    return current.withColumn("method", rename_pix("method"))
+    return _current_rows(spark, out).withColumn("method", rename_pix("method"))

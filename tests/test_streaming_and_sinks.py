@@ -86,6 +86,42 @@ def test_ledger_stream_newest_file_wins(spark, tmp_dir):
     assert {r.state for r in rows} == {"SP"}
 
 
+@pytest.mark.parametrize("per_base", [1, 2, 100])
+def test_merging_batches_into_a_base_changes_no_result(spark, tmp_dir, per_base):
+    landing, out, ckpt = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    files = {f"f{i}.txt": [record(str(j), gross=f"{100 * i + j:010}") for j in range(1 + 3 * i, 8 + 3 * i)] for i in range(1, 6)}
+    for i, (name, lines) in enumerate(files.items()):
+        write_file(landing, name, lines)
+        os.utime(os.path.join(landing, name), (i + 1, i + 1))
+        if i in (1, 4):
+            streams.run_unique_transactions(spark, landing, out, ckpt, files_per_batch=1, batches_per_base=per_base)
+    lines = spark.createDataFrame([(n, i + 1, x) for n, own in files.items() for i, x in enumerate(own)], "source_file string, line_no int, line string")
+    want = sorted((r.txn_id, r.amount) for r in build_settlement_transactions(lines).collect())
+    assert sorted((r.txn_id, r.amount) for r in streams.read_unique_transactions(spark, out).collect()) == want
+    base, folder = streams.latest_base(spark, out)
+    assert len(streams._attempts(spark, out, base)) == {1: 1, 2: 1, 100: 5}[per_base]
+    assert (folder is None) == (per_base == 100)
+    ids = spark.createDataFrame([("5",), ("77",), (None,)], "_id string")
+    assert [r.txn_id for r in streams.stored_ids(spark, out, ids).collect()] == ["5"]
+
+
+def test_ledger_keeps_the_newest_row_over_several_bases(spark, tmp_dir):
+    from cardledger.schemas import LEDGER_COLUMNS
+
+    def rows(**amounts):
+        fields = {"amount": "decimal(18,2)", "date": "date", "instalments": "int"}
+        return spark.createDataFrame([tuple(Decimal(v) if c == "amount" else (k if k != "none" else None) if c == "txn_id" else None for c in LEDGER_COLUMNS)
+                                      for k, v in amounts.items()], ", ".join(f"{c} {fields.get(c, 'string')}" for c in LEDGER_COLUMNS))
+
+    streams.start_ledger(spark, rows(a=1, b=2, none=3), tmp_dir)
+    for batch, own in enumerate([rows(a=10, c=4), rows(c=5), rows(none=6, a=11), rows(d=7)]):
+        streams.merge_batches(spark, tmp_dir, lambda: streams._current_rows(spark, tmp_dir), every=2)
+        streams.write_batch(own, tmp_dir, batch)
+    assert streams.latest_base(spark, tmp_dir)[0] == 2
+    assert {r.txn_id: r.amount for r in streams.read_ledger(spark, tmp_dir).collect()} == {"a": 11, "b": 2, "c": 5, "d": 7, None: 6}
+    assert streams.batch_done(spark, tmp_dir, 1) and streams.batch_done(spark, tmp_dir, 3) and not streams.batch_done(spark, tmp_dir, 4)
+
+
 def test_latest_completed_snapshot_wins(spark, tmp_dir):
     path = f"{tmp_dir}/t"
     write_snapshot(spark.createDataFrame([(1,)], "x int"), path, "r1")
@@ -152,7 +188,7 @@ def test_batch_outputs_read_once_each_first_completed_attempt_wins(spark, tmp_di
     # An interrupted attempt (files written, no completion marker) is ignored.
     spark.createDataFrame([("c",)], "txn_id string").write \
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
-        .parquet(f"{out}/batch_id=2/attempt=interrupted")
+        .parquet(f"{out}/after={streams.NO_BASE}/batch_id=2/attempt=interrupted")
     got = sorted((r.txn_id, r.batch_id) for r in streams.read_batches(spark, out, "txn_id string").collect())
     assert got == [("a", 0), ("b", 0), ("base", -1)]
     assert streams.batch_done(spark, out, 0) and not streams.batch_done(spark, out, 2)
