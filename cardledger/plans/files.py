@@ -4,11 +4,17 @@ copy plan between the landing and processed folders.  Nothing is moved."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.session import new_run_id, new_work_dir
+from cardledger.sinks import persist_table, write_snapshot
 from cardledger.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SOURCE = "source"
 TARGET = "target"
 EXCLUDED_PREFIX = "leia-me"
@@ -39,11 +45,11 @@ def build_file_manifest(listing: DataFrame, exclude_prefix: str = EXCLUDED_PREFI
         .orderBy(F.desc("modified"), F.asc("key"))
 
 
-def build_file_sync_plan(listing: DataFrame) -> DataFrame:
+def build_file_sync_plan(listing: DataFrame, counts: Observation) -> DataFrame:
     """For each landing file: ``copy`` when the processed copy is missing or
     older, else ``skip``; ``size_mismatch`` when a copy exists with another
-    size.  Counts per action and of mismatches are published as the
-    ``file_sync`` observed metrics of the query."""
+    size.  ``counts`` gets the files per action and the size mismatches once the
+    plan has run."""
     sources = listing.filter(F.col("side") == SOURCE).select("key", "filename", "size", "modified").distinct()
     targets = listing.filter(F.col("side") == TARGET).groupBy("filename").agg(
         F.max(F.struct("modified", "size")).alias("_t"))
@@ -58,21 +64,13 @@ def build_file_sync_plan(listing: DataFrame) -> DataFrame:
         t_mod.alias("target_modified"),
     )
     return plan.observe(
-        "file_sync",
+        counts,
         F.count_if(F.col("action") == "copy").alias("copy"),
         F.count_if(F.col("action") == "skip").alias("skip"),
         F.count_if(F.col("size_mismatch")).alias("size_mismatch"),
     )
 
 
-def sync_summary(plan: DataFrame) -> DataFrame:
-    """Files per action and the number of size mismatches."""
-    return plan.groupBy("action").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("size_mismatch")).alias("size_mismatches"),
-    )
-
-
 # Runnable jobs over a folder of tables.
 
 def pending_files(spark: SparkSession, root: str) -> DataFrame:
@@ -83,5 +81,10 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     return build_file_manifest(read_table(spark, root, "landing_files"))
 
 
-def file_sync_plan(spark: SparkSession, root: str) -> DataFrame:
-    return build_file_sync_plan(read_table(spark, root, "landing_files"))
+def file_sync_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The copy plan, written under ``out`` together with its counts, which are also logged."""
+    out, counts = out or new_work_dir(spark, "file_sync"), Observation("file_sync")
+    plan = persist_table(build_file_sync_plan(read_table(spark, root, "landing_files"), counts), f"{out}/plan")
+    log.info("file sync: %(copy)s to copy, %(skip)s to skip, %(size_mismatch)s of another size", counts.get)
+    write_snapshot(spark.createDataFrame([counts.get], "copy long, skip long, size_mismatch long"), f"{out}/counts", new_run_id())
+    return plan
