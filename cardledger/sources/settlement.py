@@ -78,9 +78,10 @@ def number_lines(lines: DataFrame, store: bool = True) -> DataFrame:
     return numbered.select("source_file", line_no.alias("line_no"), "line")
 
 
-def scan_settlement_files(spark: SparkSession, path: str, glob: str = TXT_GLOB) -> DataFrame:
+def scan_settlement_files(spark: SparkSession, path: str | list[str], glob: str = TXT_GLOB) -> DataFrame:
     """``(source_file, line_no, line)`` for every line of every settlement file
-    (extension in any case); files are split across tasks like any text."""
+    (extension in any case) under ``path``, a folder or a list of files; files
+    are split across tasks like any text."""
     raw = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True).text(path)
     return number_lines(text_lines(raw))
 
