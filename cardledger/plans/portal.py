@@ -290,10 +290,10 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "portal_sales")
 
 
-def portal_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Approved export rows appended to a transactions table (created if
-    absent, not de-duplicated), read back."""
-    out = new_work_dir(spark, "portal_transactions")
+def portal_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Approved export rows appended to the transactions table at ``out``
+    (created if absent, not de-duplicated), read back."""
+    out = out or new_work_dir(spark, "portal_transactions")
     append_table(canonical_portal(_sales(spark, root)), out)
     return spark.read.schema(TRANSACTION_SCHEMA).parquet(out)
 

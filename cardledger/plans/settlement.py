@@ -149,10 +149,10 @@ def build_merchant_daily_method_state(lines: DataFrame, merchants: DataFrame) ->
 
 # Runnable jobs over a folder of tables.
 
-def settlement_transactions(spark: SparkSession, root: str) -> DataFrame:
+def settlement_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse every settlement file into the canonical transaction table and
-    publish it as the current version of that table."""
-    out = new_work_dir(spark, "settlement_transactions")
+    publish it as the current version of the table at ``out``."""
+    out = out or new_work_dir(spark, "settlement_transactions")
     replace_table(build_settlement_transactions(lines_table(spark, root)), out, new_run_id())
     return read_latest_snapshot(spark, out)
 
