@@ -57,7 +57,7 @@ def instalment_records(lines: DataFrame) -> DataFrame:
         usable = usable & text.rlike("^[0-9]{10}$")
     return raw.select(
         "source_file", "line_no", canonical_txn_id("txn_id").alias("txn_id"), digits_int("instalment_no").alias("instalment_no"),
-        feed_tax_id("tax_id").alias("tax_id"), posted.alias("posting_date"),
+        digits_int("instalments").alias("instalments"), feed_tax_id("tax_id").alias("tax_id"), posted.alias("posting_date"),
         *[F.when(usable, parse_cents(text)).alias(name) for name, text in amounts.items()], usable.alias("usable"))
 
 

@@ -112,14 +112,12 @@ def canonical_txn_id(col) -> F.Column:
     return F.when(c != "", c)
 
 
-def settlement_detail_records(lines: DataFrame) -> DataFrame:
-    """Every record with its time, fees, net amount, instalment number and
-    posting date, decoded and typed; nothing is de-duplicated."""
-    r = settlement_records(lines)
-    return r.select(
-        "source_file",
+def detail_fields() -> list[F.Column]:
+    """The columns of :func:`settlement_detail_records`, read from sliced records."""
+    return [
+        F.col("source_file"),
         F.col("line_no").cast("int").alias("line_no"),
-        "record_type",
+        F.col("record_type"),
         canonical_txn_id("txn_id").alias("txn_id"),
         F.trim("tax_id").alias("tax_id"),
         parse_compact("txn_date").alias("date"),
@@ -132,7 +130,13 @@ def settlement_detail_records(lines: DataFrame) -> DataFrame:
         digits_int("instalments").alias("instalments"),
         digits_int("instalment_no").alias("instalment_no"),
         parse_compact("posting_date").alias("posting_date"),
-    ).select(*SETTLEMENT_DETAIL_COLUMNS)
+    ]
+
+
+def settlement_detail_records(lines: DataFrame) -> DataFrame:
+    """Every record with its time, fees, net amount, instalment number and
+    posting date, decoded and typed; nothing is de-duplicated."""
+    return settlement_records(lines).select(*detail_fields()).select(*SETTLEMENT_DETAIL_COLUMNS)
 
 
 def settlement_transaction_records(lines: DataFrame) -> DataFrame:
