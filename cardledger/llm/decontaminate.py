@@ -46,19 +46,32 @@ def _plain(words: Column) -> Column:
     return F.translate(words, "@^", "")
 
 
-def template_words(words: Column) -> Column:
-    """``words`` as an array with every name, unit and number replaced by ``@``, ``%`` and ``#``."""
+def template_words(words: Column, inner: bool = True, other: bool = False) -> Column:
+    """``words`` as an array with every name, unit and number replaced by ``@``, ``%`` and ``#``.
+
+    Names are the capitalised words inside sentences (``inner``) and the ``other`` ones; the rest stay plain words.
+    """
     def slot(w: Column) -> Column:
-        number = (w < ":") | ((w > "\u007f") & w.rlike(r"^\p{N}"))  # of the characters that words begin with, only digits sort before a colon
-        return F.when(w.startswith("@"), "@").when(w.startswith("%"), "%").when(number, "#").otherwise(w)
+        plain = F.substring(w, 2, 1 << 30)
+        number = (w < ":") | (~w.startswith("^") & w.rlike(r"^\p{N}"))
+        return F.when((w >= "a") & (w < "{"), w).when(w.startswith("^"), "@" if other else plain).when(
+            w.startswith("@"), "@" if inner else plain).when(w.startswith("%"), "%").when(number, "#").otherwise(w)
+
+    return F.transform(F.split(words, " "), slot)
 
-    return F.transform(F.split(F.translate(words, "^", ""), " "), slot)
+
+def once(value: Column) -> Column:
+    """``value``, computed once however often later steps use it.
+
+    Spark may copy an expression into each of its uses; it never does so with a generated row.
+    """
+    return F.explode(F.array(value))
 
 
 def _shapes(words: Column) -> Column:
     """The templates a text is looked up by: with the names inside its sentences,
     no word and every capitalised word as placeholders."""
-    return F.array(template_words(words), template_words(_plain(words)), template_words(F.translate(words, "^", "@")))
+    return F.array(template_words(words), template_words(words, inner=False), template_words(words, other=True))
 
 
 def _windows(shapes: Column, width: Column | int, step: int = 1) -> Column:
@@ -128,7 +141,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     shapes = _shapes(F.col("words"))
     if any(r["exact"] for r in kinds):
         shapes = F.concat(shapes, F.array(F.split(_plain(F.col("words")), " ")))
-    runs = own.select("doc_id", marked_words(F.col("text")).alias("words")).select("doc_id", shapes.alias("shapes")).select("doc_id", F.explode(F.concat(
+    runs = own.select("doc_id", once(marked_words(F.col("text"))).alias("words")).select("doc_id", once(shapes).alias("shapes")).select("doc_id", F.explode(F.concat(
         *[_windows(F.col("shapes"), width, step) for width, step in widths.items()])).alias("w"))
     hits = join_measured(
         runs.select("doc_id", "w.pos", F.explode("w.hashes").alias("hash")), anchors.select("hash", "item_id", "at"), "hash", "inner",
@@ -146,8 +159,8 @@ def _aligned(pairs: DataFrame, coverage: float) -> DataFrame:
     A capitalised word that begins a sentence on either side may stand for
     another one, as a name does, if it does so wherever the two occur.
     """
-    words = marked_words(F.col("text"))
-    laid = pairs.select(
+    words = F.col("words")
+    laid = pairs.select("doc_id", "item_id", "item", "shift", once(marked_words(F.col("text"))).alias("words")).select(
         "doc_id", "item_id", F.split("item", " ").alias("a"), template_words(F.col("item")).alias("a_shape"),
         F.split(words, " ").alias("b"), template_words(words).alias("b_shape"), "shift")
     first = F.greatest(F.col("shift"), F.lit(0)) + 1
