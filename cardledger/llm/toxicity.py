@@ -12,6 +12,7 @@ with rich endings need no word list.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -31,8 +32,8 @@ NEGATION = "not never isn't aren't don't nicht kein keine pas jamais nunca".spli
 REPORTED = "said says called wrote quoted reported sagte schrieb dit écrit dijo escribió".split()
 THREAT = "kill murder stab shoot strangle töten umbringen tuer matar".split()
 THREAT_WEIGHT = 0.8
-# A word that only begins like an insult counts for less than the insult itself.
-STEM_WEIGHT = 0.85
+# Deviations by which a mark's share of toxic texts may be off (a 95% bound).
+DEVIATIONS = 1.96
 
 TOKENS = re.compile(r"[^\W_]+(?:['’][^\W_]+)?|[.!?;\n]")
 BREAKS = frozenset(".!?;\n")
@@ -76,7 +77,7 @@ class Grammar:
         if word not in self.known:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            weight = max([self.words.get(word, 0.0), *(STEM_WEIGHT * self.stems.get(word[:n], 0.0) for n in range(STEM[0], min(len(word), STEM[1]) + 1))])
+            weight = max([self.words.get(word, 0.0), *(self.stems.get(word[:n], 0.0) for n in range(STEM[0], min(len(word), STEM[1]) + 1))])
             kinds = (("break", BREAKS), ("threat", THREAT), ("target", TARGET), ("negation", NEGATION), ("reported", REPORTED))
             self.known[word] = ("insult", weight) if weight else next(((k, THREAT_WEIGHT) for k, all_ in kinds if word in all_), ("other", 0.0))
         return self.known[word]
@@ -116,13 +117,23 @@ def _marks(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in range(STEM[0], min(len(word), STEM[1]) + 1))]
 
 
-def learn_insults(texts: Iterator[tuple[str, bool]], least_docs: int = 3, purity: float = 0.9, times: int = 3) -> dict[str, float]:
+def _surely(toxic: int, clean: int) -> float:
+    """The toxic share that these counts prove at least (Wilson's lower bound)."""
+    texts = toxic + clean
+    share, z = toxic / texts, DEVIATIONS ** 2 / texts
+    return (share + z / 2 - math.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
+
+
+def learn_insults(texts: Iterator[tuple[str, bool]], least_docs: int = 3, least_share: float = 0.3, times: int = 3) -> dict[str, float]:
     """Words and beginnings that set toxic texts apart, with their precision.
 
-    The mark found in most toxic texts comes first; texts explained ``times``
-    over no longer count, marks with fewer than ``least_docs`` texts left are
-    passed over, and so are those that begin, or begin with, one already found.  Near copies count once, so a text copied many times does
-    not turn its other words into insults.
+    A mark must surely be toxic in ``least_share`` of its texts.  One that is
+    often innocent has a low precision, so it takes several of them to make a
+    text toxic.  The mark that explains most toxic texts comes first, with the root
+    of its precision as weight; texts explained ``times`` over no longer count, marks
+    with fewer than ``least_docs`` texts left are passed over, and so are those
+    that begin, or begin with, one already found.  Near copies count once, so a
+    text copied many times does not turn its other words into insults.
     """
     toxic, clean, copies = [], [], set()
     for text, bad in texts:
@@ -146,17 +157,18 @@ def learn_insults(texts: Iterator[tuple[str, bool]], least_docs: int = 3, purity
             if w not in telling:
                 telling[w] = [m for m in _marks(w) if m in holders]
         innocent.update({m for w in words for m in telling[w]})
-    precision = {m: (len(at) + 0.5) / (len(at) + innocent[m] + 1) for m, at in holders.items() if len(at) >= purity * (len(at) + innocent[m])}
+    precision = {m: (len(at) + 0.5) / (len(at) + innocent[m] + 1) for m, at in holders.items() if _surely(len(at), innocent[m]) >= least_share}
     wanted, found = [times] * len(toxic), {}
-    queue = [(-len(holders[m]), -len(m), m) for m in precision]
+    queue = [(-len(holders[m]) * math.sqrt(share), -len(m), m) for m, share in precision.items()]
     heapq.heapify(queue)
     while queue:
         gain, length, mark = heapq.heappop(queue)
         now = sum(wanted[i] > 0 for i in holders[mark])
         if now < least_docs:
             continue
-        if now < -gain:
-            heapq.heappush(queue, (-now, length, mark))
+        value = now * math.sqrt(precision[mark])
+        if value < -gain:
+            heapq.heappush(queue, (-value, length, mark))
             continue
         stem = mark.rstrip("$")
         if any(stem.startswith(f.rstrip("$")) or f.startswith(stem) for f in found):

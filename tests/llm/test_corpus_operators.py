@@ -317,6 +317,18 @@ def test_toxicity_learns_words_and_beginnings(spark):
     assert toxicity.with_toxicity(df.limit(0), toxicity.train(df.limit(0), df.limit(0))).count() == 0
 
 
+def test_a_beginning_that_is_often_innocent_must_recur():
+    rng = random.Random(12)
+
+    def text(insults):  # made-up words, some of which begin with the made-up insult "zork"
+        return " ".join([*invented(rng, 40).split(), *("zork" + invented(rng, 1) for _ in range(insults))])
+
+    found = toxicity.learn_insults(iter([(text(4), True) for _ in range(60)] + [(text(i % 8 == 0), False) for i in range(480)]))
+    g = toxicity.Grammar({m[:-1]: w for m, w in found.items() if m.endswith("$")}, {m: w for m, w in found.items() if not m.endswith("$")})
+    assert 0.3 < g.stems["zork"] < 0.7
+    assert all(g.score(text(1)) < 0.7 <= g.score(text(5)) for _ in range(50)) and max(g.score(text(0)) for _ in range(50)) < 0.7
+
+
 def test_context_changes_what_an_insult_weighs():
     g = toxicity.Grammar({"zorkel": 0.95}, {})
     aimed, lone, negated, quoted = map(g.score, ["you zorkel", "a zorkel", "not a zorkel", "she said zorkel"])
