@@ -41,7 +41,8 @@ def nearest_names(names: DataFrame, candidates: DataFrame, most: int = 2) -> Dat
     exact = materialize(exact.select("client", "merchant_name"))
     rest = exact.filter("merchant_name is null").select("client", F.explode(shortened(F.col("client"), most)).alias("_key"))
     pool = candidates.select("merchant_name", F.explode(shortened(F.col("merchant_name"), most)).alias("_key"))
-    pairs = rest.join(pool, "_key").select("client", "merchant_name").distinct().withColumn(
+    # A name has hundreds of keys, which size estimates do not foresee: neither side may be broadcast.
+    pairs = rest.join(pool.hint("merge"), "_key").select("client", "merchant_name").distinct().withColumn(
         "distance", F.levenshtein("client", "merchant_name", most)).filter("distance >= 0")
     near = pairs.groupBy("client").agg(F.min(F.struct("distance", "merchant_name")).alias("_n"))
     return exact.filter("merchant_name is not null").withColumn("distance", F.lit(0)).unionByName(

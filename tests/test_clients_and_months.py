@@ -48,6 +48,13 @@ def test_clients_get_the_nearest_merchant(spark):
     assert all((r.tax_id is not None) == (want[r.client][2] == 1) for r in rows)
 
 
+def test_shortened_names_are_never_broadcast(spark):
+    names = spark.sql("select * from values ('padaria kaka'), ('padaria kata') as t(client)")
+    near = clients.nearest_names(names, names.toDF("merchant_name"))
+    joins = [line for line in near._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [_key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_monthly_volume_fills_months_and_names(spark):
     sales = read_table(spark, data_dir("sf0.01"), "portal_sales").limit(0)
     report = read_table(spark, data_dir("sf0.01"), "acquirer_report").limit(0)
