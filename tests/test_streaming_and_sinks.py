@@ -7,9 +7,11 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardledger.plans.settlement import build_settlement_detail, build_settlement_transactions
 from cardledger.sinks import read_by_key, read_latest_snapshot, write_by_key, write_snapshot
+from cardledger.sinks.named_files import read_files_by_key, write_files_by_key
 from cardledger.sources.settlement import scan_settlement_files
 from cardledger.streaming import settlement as streams
 from tests.test_operators import record
@@ -122,6 +124,18 @@ def test_ledger_keeps_the_newest_row_over_several_bases(spark, tmp_dir):
     assert streams.batch_done(spark, tmp_dir, 1) and streams.batch_done(spark, tmp_dir, 3) and not streams.batch_done(spark, tmp_dir, 4)
 
 
+def test_files_by_key_replace_only_their_key(spark, tmp_dir):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "k string, v int, t string")
+
+    write_files_by_key(rows(("a/%2F é", 1, "x;\"y"), ("b", 2, None), ("b", 3, "")), tmp_dir, "k", "r1", {"sep": ";"})
+    write_files_by_key(rows(("b", 5, "z")), tmp_dir, "k", "r2", {"sep": ";"})
+    got = read_files_by_key(spark, tmp_dir, "k", "v int, t string", {"sep": ";"})
+    assert {(r.k, r.v, r.t, r.version) for r in got.collect()} == {("a/%2F é", 1, "x;\"y", "r1"), ("b", 5, "z", "r2")}
+    # One named file for each key, without a folder around it.
+    assert sorted(n.split(".")[0] for n in os.listdir(f"{tmp_dir}/version=r1")) == ["a%2F%252F é", "b"]
+
+
 def test_latest_completed_snapshot_wins(spark, tmp_dir):
     path = f"{tmp_dir}/t"
     write_snapshot(spark.createDataFrame([(1,)], "x int"), path, "r1")
