@@ -93,6 +93,17 @@ def test_csv_folder_binds_columns_by_name(spark, tmp_dir):
     assert got == [("1", "10", "Ana, Lda", "a"), ("2", "20", "Bia", "a"), ("3", None, "Caio", "b")]
 
 
+def test_csv_folder_is_one_scan_whatever_the_headers(spark, tmp_dir):
+    from cardledger.sources.files import scan_csv_folder
+
+    for i, header in enumerate(("a,b", "b,a", "b,c", "c")):
+        _write_bytes(tmp_dir, f"{i}.csv", f"{header}\n{i},x\n".encode())
+    found = scan_csv_folder(spark, tmp_dir)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted((r["source_file"], r["a"], r["b"], r["c"]) for r in found.collect()) == [
+        ("0", "0", "x", None), ("1", "x", "1", None), ("2", None, "2", "x"), ("3", None, None, "3")]
+
+
 def test_sheet_tabs_after_banner_rows_across_many_splits(spark, tmp_dir):
     from cardledger.sources.files import scan_sheet_export
 
