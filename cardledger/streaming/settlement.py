@@ -126,10 +126,11 @@ def batch_done(spark: SparkSession, out: str, batch_id: int) -> bool:
     return batch_id <= base or batch_id in _attempts(spark, out, base)
 
 
-def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write one batch's rows to a fresh attempt folder of that batch."""
+def write_batch(df: DataFrame, out: str, batch_id: int, folders: str | None = None) -> None:
+    """Write one batch's rows to a fresh attempt folder of that batch, with a folder in it for each value of column ``folders``."""
     base, _ = latest_base(spark=df.sparkSession, out=out)
-    df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/after={base}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    writer = df.withColumn("folder", F.col(folders)).hint("rebalance", F.col("folder")).write.partitionBy("folder") if folders else df.write
+    writer.mode("errorifexists").parquet(f"{out.rstrip('/')}/after={base}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_base(spark: SparkSession, out: str, schema: str) -> DataFrame:
@@ -141,16 +142,17 @@ def read_base(spark: SparkSession, out: str, schema: str) -> DataFrame:
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The rows of every completed batch after the latest base, with the batch id.
 
-    One scan over the chosen attempt folders; ``batch_id`` comes from the
-    folder names, so the plan stays the same size as batches accumulate.
+    One scan over the chosen attempt folders and all folders in them;
+    ``batch_id`` comes from their names, so the plan stays the same size as
+    batches accumulate.
     """
     base, _ = latest_base(spark, out)
     attempts = _attempts(spark, out, base)
     if not attempts:
         return spark.createDataFrame([], schema + ", batch_id int")
     paths = [path for _, path in sorted(attempts.items())]
-    df = spark.read.schema(schema + ", batch_id int, attempt string").option("basePath", f"{out.rstrip('/')}/after={base}").parquet(*paths)
-    return df.drop("attempt")
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+    return df.select("*", F.regexp_extract("_metadata.file_path", r".*/batch_id=(-?[0-9]+)/", 1).cast("int").alias("batch_id"))
 
 
 def merge_batches(spark: SparkSession, out: str, current: Callable[[], DataFrame], every: int, buckets: str | None = None) -> None:
@@ -248,24 +250,26 @@ def _ledger_batch(spark: SparkSession, registry: DataFrame, out: str, batches_pe
         if batch_done(spark, out, batch_id):
             return
         merge_batches(spark, out, lambda: _current_rows(spark, out), batches_per_base)
-        records = settlement_transaction_records(number_lines(batch, store=False)).withColumn("_neg_line", -F.col("line_no"))
-        # Within a batch the latest file wins, then its first line.
-        latest = last_per_key(records, ["txn_id"], ["source_file", "_neg_line"]).select(*TRANSACTION_COLUMNS)
-        normalized = materialize(latest.withColumn("tax_id", normalize_tax_id("tax_id", drop_leading_zeros=True)))
+        records = settlement_transaction_records(number_lines(batch, store=False))
+        # Each file is reduced and stored by itself, however many arrive at once.
+        first = first_per_key(records, ["source_file", "txn_id"], ["line_no"]).select(*TRANSACTION_COLUMNS, "source_file")
+        normalized = materialize(first.withColumn("tax_id", normalize_tax_id("tax_id", drop_leading_zeros=True)))
         # Only the registry rows of the batch's merchants take part in the
         # enrichment join: the batch's ids (measured, broadcast while small)
         # select them while the registry is scanned, so the registry is not
         # shuffled on every batch.
         ids = normalized.select(F.col("tax_id").alias("_id")).filter(F.col("_id").isNotNull()).distinct()
         needed = join_measured(registry, ids, registry["tax_id"] == ids["_id"], "left_semi")
-        write_batch(enrich_merchants(normalized, needed).select(*LEDGER_COLUMNS), out, batch_id)
+        write_batch(enrich_merchants(normalized, needed).select(*LEDGER_COLUMNS, "source_file"), out, batch_id, "source_file")
     return handle
 
 
 def run_ledger_stream(spark: SparkSession, landing: str, merchants: DataFrame, out: str,
-                      checkpoint: str, files_per_batch: int | None = 1, batches_per_base: int = BATCHES_PER_BASE) -> None:
-    """Enrich each arriving file and store it as that batch's delta.
+                      checkpoint: str, files_per_batch: int | None = None, batches_per_base: int = BATCHES_PER_BASE) -> None:
+    """Enrich each arriving file and store it as a delta of its own.
 
+    All files that have landed are worked through together, so the time grows
+    with their rows and not with their number; the greatest file name wins.
     The registry is reduced to one row per id once per run, not once per
     batch.
     """
@@ -277,13 +281,13 @@ def run_ledger_stream(spark: SparkSession, landing: str, merchants: DataFrame, o
 
 
 def _current_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Per id the row of the latest batch, else that of the base.
+    """Per id the row of the latest batch and its greatest file name, else that of the base.
 
     The base holds an id once, so only the batches after it are grouped, and
     its rows are kept unless one of those batches replaced them.
     """
-    batches = read_batches(spark, out, LEDGER_DDL)
-    latest = last_per_key(batches, ["txn_id"], ["batch_id"]).select(*LEDGER_COLUMNS)
+    batches = read_batches(spark, out, LEDGER_DDL + ", source_file string")
+    latest = last_per_key(batches, ["txn_id"], ["batch_id", "source_file"]).select(*LEDGER_COLUMNS)
     base = read_base(spark, out, LEDGER_DDL)
     ids = materialize(batches.select(F.col("txn_id").alias("_id")).distinct())
     return join_measured(base, ids, base["txn_id"].eqNullSafe(ids["_id"]), "left_anti").select(*LEDGER_COLUMNS).unionByName(latest)

@@ -86,6 +86,9 @@ def test_ledger_stream_newest_file_wins(spark, tmp_dir):
     rows = streams.read_ledger(spark, out).collect()
     assert {r.txn_id: r.amount for r in rows} == {"1": Decimal("5.00"), "2": Decimal("10.00")}
     assert {r.state for r in rows} == {"SP"}
+    # Both files arrive in one batch, and each is stored by itself.
+    assert list(streams._attempts(spark, out, streams.NO_BASE)) == [streams.BASE_BATCH, 0]
+    assert {r.source_file: r.n for r in streams.read_batches(spark, out, "source_file string").filter("batch_id = 0").groupBy("source_file").agg(F.count("*").alias("n")).collect()} == {"a.txt": 1, "b.txt": 2}
 
 
 @pytest.mark.parametrize("per_base", [1, 2, 100])
