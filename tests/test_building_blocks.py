@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from cardledger.operators.filters import coerce_types, conform, exclude_matching, sort_report, top_values
 from cardledger.operators.history import full_merge
 from cardledger.operators.registry import backfill_names
+from cardledger.sources import portal
 from cardledger.sources.portal import folder_manifest, scan_array_batches, scan_portal_exports
 
 # Made-up portal export rows for the test.
@@ -27,6 +30,31 @@ def test_portal_exports_take_merchant_from_file_name(spark, tmp_dir):
     assert sorted(r.amount_text for r in rows) == ["10,50", "5,00"]
 
 
+def test_small_and_large_exports_are_read_alike(spark, tmp_dir, monkeypatch):
+    header = EXPORT.splitlines()[0]
+    # Made up for the test, with faults on purpose: odd line ends, quotes, blank lines, missing and extra fields, bytes that are not text.
+    for name, text in {
+        "1_a b+%_x.csv": f'{header}\r\n1;2;"q;x";4\r\n\r\n  \t\r\n a ;b ;;;;;;;;;;;;14;15\r\n"";"a""b";c"d;\\"x\r\n',
+        "2_b_x.csv": f"\ufeff\n \n{header.upper()}\r1;2\r3;4", "3_c_x.csv": "", "4_d_x.csv": header, "5_e_x.csv": "\n\n",
+        "6_f_x.csv": header.encode() + b'\n\xc3\n\xff;\xe9a;"open\n;x\n;;;;;;;;;;;;;\n', "7_g_x.txt": "1;2",
+    }.items():
+        with open(os.path.join(tmp_dir, name), "wb") as fh:
+            fh.write(text if isinstance(text, bytes) else text.encode())
+    read = {}
+    for limit in (portal.SMALL_EXPORT_BYTES, -1):
+        monkeypatch.setattr(portal, "SMALL_EXPORT_BYTES", limit)
+        read[limit] = sorted(repr(r) for r in scan_portal_exports(spark, tmp_dir).collect())
+    small, large = read.values()
+    assert small == large and len(small) == 9
+
+
+def test_a_small_export_with_reordered_columns_fails(spark, tmp_dir):
+    with open(os.path.join(tmp_dir, "1_a_x.csv"), "w", encoding="utf-8") as fh:
+        fh.write(EXPORT.replace("PDV;Data e hora", "Data e hora;PDV"))
+    with pytest.raises(Exception, match="not the header of a portal export"):
+        scan_portal_exports(spark, tmp_dir).select("sale_id").collect()
+
+
 def test_array_batches_give_one_row_per_terminal(spark, tmp_dir):
     from cardledger.schemas import TERMINAL_FIELDS
 
