@@ -14,18 +14,19 @@ from cardledger.functions.tax_ids import normalize_tax_id
 from cardledger.operators.dedupe import first_per_key
 from cardledger.operators.filters import approved_only
 from cardledger.operators.registry import backfill_names, enrich_merchants, registry_by_tax_id
-from cardledger.plans.ledger import enrich_transactions, merge_ledger, publish_order, type_history
+from cardledger.plans.ledger import merge_ledger, publish_order, type_history
 from cardledger.plans.portal import canonical_portal
-from cardledger.plans.settlement import first_transactions, lines_table
+from cardledger.plans.settlement import lines_table, with_feed_tax_ids
 from cardledger.schemas import LEDGER_COLUMNS
 from cardledger.session import new_run_id, new_work_dir
-from cardledger.sinks import read_latest_snapshot, write_snapshot
-from cardledger.sinks.files import persist_table
+from cardledger.sinks import read_latest_snapshot, write_bucketed_snapshot, write_snapshot
 from cardledger.sources.portal import scan_portal_exports
 from cardledger.sources.settlement import settlement_transaction_records
 from cardledger.sources.tables import ORDER_COLUMNS, read_table
 
 RUN_REPORT = "month string, batch_rows bigint, batch_amount decimal(28,2), added bigint, replaced bigint, ledger_rows bigint"
+# Rows of all batches and the first ledger for each bucket of the snapshots.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def stored_once(history: DataFrame) -> DataFrame:
@@ -38,32 +39,46 @@ def month_of(file_name: str) -> F.Column:
     return F.regexp_extract(file_name, r"([0-9]{6})[0-9]{2}\.[^.]*$", 1)
 
 
-def update_ledger(spark: SparkSession, ledger: str, batch: DataFrame) -> DataFrame:
-    """Merge an enriched batch into the ledger folder's latest snapshot, the
-    batch winning, write the next snapshot and return it."""
-    merged = merge_ledger(read_latest_snapshot(spark, ledger), batch)
-    write_snapshot(publish_order(merged), ledger, new_run_id())
-    return read_latest_snapshot(spark, ledger)
+def monthly_batches(lines: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The enriched batch of every month's files, each with one row per transaction id, and its month in column ``run``."""
+    records = settlement_transaction_records(lines).withColumn("run", F.concat(F.lit("m"), F.coalesce(month_of("source_file"), F.lit(""))))
+    first = first_per_key(records, ["run", "txn_id"], ["source_file", "line_no"])
+    return enrich_merchants(with_feed_tax_ids(first), registry_by_tax_id(merchants)).select("run", *LEDGER_COLUMNS)
+
+
+def update_ledger(ledger: str, stored: DataFrame, batch: DataFrame, buckets: int) -> DataFrame:
+    """Merge an enriched batch into ``stored``, the ledger folder's latest
+    snapshot, the batch winning, write the next snapshot and return it.
+
+    Snapshots are bucketed by transaction id, so only the batch is shuffled.
+    Each of their files is in published order.
+    """
+    merged = merge_ledger(stored, batch.repartition(buckets, "txn_id"), "replace")
+    ordered = merged.sortWithinPartitions(F.col("date").asc_nulls_last(), "txn_id")
+    return write_bucketed_snapshot(ordered, ledger, new_run_id(), "txn_id", buckets)
 
 
 def run_months(spark: SparkSession, ledger: str, lines: DataFrame, merchants: DataFrame) -> DataFrame:
     """Update the ledger folder with one run per month of settlement files, and
     report what each run added and replaced.
 
-    The parsed records are written once, a folder per month, so that each run
-    reads its own month only.  The driver holds one report row per month.
+    The batches of all months are built together and written once, a folder per
+    month, so that each run reads its own month only.  The driver holds one
+    report row per month.
     """
-    records = settlement_transaction_records(lines).withColumn("run", F.concat(F.lit("m"), F.coalesce(month_of("source_file"), F.lit(""))))
-    by_month = new_work_dir(spark, "monthly_records")
-    records.write.partitionBy("run").parquet(by_month)
-    records = spark.read.schema(records.schema).parquet(by_month)
-    rows_before = read_latest_snapshot(spark, ledger).count()
+    batches = monthly_batches(lines, merchants)
+    by_month = new_work_dir(spark, "monthly_batches")
+    batches.write.partitionBy("run").parquet(by_month)
+    batches = spark.read.schema(batches.schema).parquet(by_month)
+    sizes = batches.groupBy("run").agg(F.count(F.lit(1)), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)")).collect()
+    stored = read_latest_snapshot(spark, ledger)
+    rows_before = stored.count()
+    buckets = max(spark.sparkContext.defaultParallelism, (rows_before + sum(s[1] for s in sizes)) // ROWS_PER_BUCKET)
+    stored = stored.repartition(buckets, "txn_id")
     report = []
-    for run in sorted(r["run"] for r in records.select("run").distinct().collect()):
-        batch = enrich_transactions(first_transactions(records.filter(F.col("run") == run)), merchants)
-        batch = persist_table(batch, new_work_dir(spark, "monthly_batch"))
-        size, amount = batch.agg(F.count(F.lit(1)), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)")).first()
-        rows = update_ledger(spark, ledger, batch).count()
+    for run, size, amount in sorted(sizes):
+        stored = update_ledger(ledger, stored, batches.filter(F.col("run") == run), buckets)
+        rows = stored.count()
         # Batch and ledger hold each id once, so the ledger grows by exactly the new ids.
         added = rows - rows_before
         report.append((run[1:] or None, size, amount, added, size - added, rows))

@@ -10,12 +10,13 @@ from cardledger.sinks.files import (
     read_current,
     read_latest_snapshot,
     replace_table,
+    write_bucketed_snapshot,
     write_by_key,
     write_snapshot,
 )
 
 __all__ = [
     "append_table", "completed_runs", "current_keys", "exists", "persist_table",
-    "read_by_key", "read_current", "read_latest_snapshot", "replace_table", "write_by_key",
-    "write_snapshot",
+    "read_by_key", "read_current", "read_latest_snapshot", "replace_table", "write_bucketed_snapshot",
+    "write_by_key", "write_snapshot",
 ]

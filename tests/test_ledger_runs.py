@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cardledger.plans.ledger import merge_ledger
 from cardledger.plans.ledger_runs import (
-    build_portal_ledger, ledger_monthly_runs, month_of, run_months, stored_once,
+    build_portal_ledger, ledger_monthly_runs, month_of, run_months, stored_once, update_ledger,
 )
 from cardledger.plans.merchants import build_merchant_master
 from cardledger.plans.settlement import build_settlement_transactions, lines_table
 from cardledger.schemas import LEDGER_COLUMNS, PORTAL_COLUMNS
-from cardledger.sinks import write_snapshot
+from cardledger.sinks import read_latest_snapshot, write_bucketed_snapshot, write_snapshot
 from cardledger.sinks.files import completed_runs
 from cardledger.sources.tables import read_table
 from tests.conftest import data_dir
@@ -89,3 +90,20 @@ def test_merchant_master_fills_each_value_from_the_first_list_that_has_it(spark)
     assert got == [
         ("000.000.000-01", "Zeta", None, "Bahia", None, True, True, False, False),
         ("000.000.000-02", "Stock", "Shop", None, None, False, False, True, True)]
+
+
+def test_a_run_shuffles_only_its_batch(spark, tmp_dir):
+    sides = [rows_of(spark, LEDGER_COLUMNS, [{"txn_id": i, "name": name} for i in ids])
+             .withColumns({"amount": F.lit(1).cast("decimal(18,2)"), "date": F.lit("2025-01-01").cast("date"), "instalments": F.lit(1)})
+             for name, ids in (("old", ["1", "2", "", None]), ("new", ["2", "3", None]))]
+    stored = write_bucketed_snapshot(sides[0].repartition(3, "txn_id"), tmp_dir, "0", "txn_id", 3)
+    merged = merge_ledger(stored, sides[1].repartition(3, "txn_id"), "replace")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+    got = {(r["txn_id"], r["name"]) for r in merged.collect()}
+    assert got == {("1", "old"), ("", "old"), ("2", "new"), ("3", "new"), (None, "new")} and merged.count() == 5
+    assert merged.exceptAll(merge_ledger(*sides)).isEmpty()
+    after = update_ledger(tmp_dir, stored, sides[1], 3)
+    assert completed_runs(spark, tmp_dir)[0] == "0" and len(completed_runs(spark, tmp_dir)) == 2
+    assert read_latest_snapshot(spark, tmp_dir).exceptAll(after).isEmpty() and after.count() == 5
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("snapshot_")]
